@@ -63,7 +63,11 @@ def money_value(token: Column) -> Column:
 
 
 def parse_money(text: Column) -> Column:
-    """Dollars in free text by the two money forms, leftmost match first."""
+    """Dollars in free text by the two money forms, leftmost match first.
+
+    For tables, prefer :func:`tidyreel.operators.normalize.with_money`,
+    which finds the token once per row.
+    """
     return money_value(money_token(text))
 
 

@@ -17,9 +17,15 @@ from tidyreel.functions import json_values as jv
 
 
 def parse_records(df: DataFrame, text_col: str = "record", out_col: str = "rec") -> DataFrame:
-    """Add ``rec`` (the parsed JSON object) and ``valid`` (it is an object)."""
-    return (df.withColumn(out_col, jv.parse_record(F.col(text_col)))
-              .withColumn("valid", F.col(out_col).isNotNull()))
+    """Add ``rec`` (the parsed JSON object) and ``valid`` (it is an object).
+
+    The parse is produced by a one-element generator rather than a plain
+    projection: filters on the map above it cannot be rewritten into copies
+    of the parse, so each record is parsed exactly once.
+    """
+    others = [F.col(f"`{c}`") for c in df.columns]
+    parsed = df.select(*others, F.explode(F.array(jv.parse_record(F.col(text_col)))).alias(out_col))
+    return parsed.withColumn("valid", F.col(out_col).isNotNull())
 
 
 def valid_records(df: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidyreel import config
 from tidyreel.functions import json_values as jv
 from tidyreel.functions import text as tx
-from tidyreel.operators import clean, records
+from tidyreel.operators import clean, normalize, records
 from tidyreel.sources.tables import read_wiki_records
 
 ORDER = ["src_file", "src_pos"]
@@ -77,16 +77,26 @@ def running_time_text(rec: Column) -> Column:
     return jv.flatten_text(merged(rec, "Running time"))
 
 
-def typed_columns(rec: Column) -> list[Column]:
-    """The typed film columns computed from a record map."""
-    cols = [jv.string_value(records.lookup(rec, key)).alias(name)
-            for name, key in config.WIKI_TEXT_FIELDS.items()]
-    cols += [tx.parse_money(box_office_text(rec)).alias("box_office"),
-             tx.parse_money(tx.budget_text(budget_raw_text(rec))).alias("budget"),
-             tx.parse_date(release_date_text(rec)).alias("release_date"),
-             tx.parse_duration(running_time_text(rec)).alias("running_time")]
-    cols += [jv.as_text_list(merged(rec, key)).alias(name) for name, key in config.WIKI_LIST_FIELDS.items()]
-    return cols
+def free_text_columns(rec: Column) -> list[Column]:
+    """Flattened free-text fields of a record, ready for the normalisers."""
+    return [box_office_text(rec).alias("_box_office_text"),
+            budget_raw_text(rec).alias("_budget_text"),
+            release_date_text(rec).alias("_release_date_text"),
+            running_time_text(rec).alias("_running_time_text")]
+
+
+def with_typed_values(df: DataFrame) -> DataFrame:
+    """Replace the flattened free-text columns by money, date and minutes."""
+    df = normalize.with_money(df, "_box_office_text", "box_office")
+    df = normalize.with_budget(df, "_budget_text", "budget")
+    df = normalize.with_date(df, "_release_date_text", "release_date")
+    df = normalize.with_duration(df, "_running_time_text", "running_time")
+    return df.drop("_box_office_text", "_budget_text", "_release_date_text", "_running_time_text")
+
+
+def list_columns(rec: Column) -> list[Column]:
+    """Credit and other list fields of a record as ``array<string>``."""
+    return [jv.as_text_list(merged(rec, key)).alias(name) for name, key in config.WIKI_LIST_FIELDS.items()]
 
 
 WIKI_MOVIE_COLUMNS = (["imdb_id"] + list(config.WIKI_TEXT_FIELDS)
@@ -97,17 +107,23 @@ WIKI_MOVIE_COLUMNS = (["imdb_id"] + list(config.WIKI_TEXT_FIELDS)
 def wiki_movies(raw: DataFrame) -> DataFrame:
     """One typed film row per imdb id (a single NULL-id row may survive).
 
-    Typed columns are computed before the dedup so that the shuffle carries
-    compact columns instead of whole record maps; the dedup keeps the row of
-    the smallest (src_file, src_pos) per id. The sparse-column rule is
-    applied with every output column protected, so it never removes one.
+    Only the fields the film table needs are projected out of each record
+    before the dedup, so the shuffle carries compact columns instead of
+    whole record maps; the dedup keeps the row of the smallest
+    (src_file, src_pos) per id and the free text is parsed afterwards, once
+    per surviving film. The sparse-column rule is applied with every output
+    column protected, so it never removes one.
     """
+    rec = F.col("rec")
     films = films_with_ids(raw)
-    typed = films.select("imdb_id", *ORDER, *typed_columns(F.col("rec")))
-    firsts = clean.dedupe_keep_first(typed, ["imdb_id"], ORDER)
-    firsts = clean.drop_sparse_columns(firsts.drop(*ORDER), config.SPARSE_NULL_RATIO,
-                                       keep=WIKI_MOVIE_COLUMNS)
-    return firsts.select(*WIKI_MOVIE_COLUMNS)
+    fields = films.select("imdb_id", *ORDER,
+                          *[jv.string_value(records.lookup(rec, key)).alias(name)
+                            for name, key in config.WIKI_TEXT_FIELDS.items()],
+                          *free_text_columns(rec), *list_columns(rec))
+    firsts = clean.dedupe_keep_first(fields, ["imdb_id"], ORDER)
+    typed = with_typed_values(firsts.drop(*ORDER))
+    typed = clean.drop_sparse_columns(typed, config.SPARSE_NULL_RATIO, keep=WIKI_MOVIE_COLUMNS)
+    return typed.select(*WIKI_MOVIE_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs
@@ -193,23 +209,31 @@ def flatten_list_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_box_office(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film record, its box office in dollars."""
     films = film_records(read_wiki_records(spark, folder))
-    return films.select(*ORDER, tx.parse_money(box_office_text(F.col("rec"))).alias("box_office"))
+    texts = films.select(*ORDER, box_office_text(F.col("rec")).alias("t"))
+    return normalize.with_money(texts, "t", "box_office").select(*ORDER, "box_office")
 
 
 def parse_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film record, its budget in dollars (ranges to upper end, marks removed)."""
     films = film_records(read_wiki_records(spark, folder))
-    return films.select(*ORDER, tx.parse_money(tx.budget_text(budget_raw_text(F.col("rec")))).alias("budget"))
+    texts = films.select(*ORDER, budget_raw_text(F.col("rec")).alias("t"))
+    return normalize.with_budget(texts, "t", "budget").select(*ORDER, "budget")
 
 
 def parse_release_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film record, its merged release date as a calendar date."""
     films = film_records(read_wiki_records(spark, folder))
-    return films.select(*ORDER, tx.parse_date(release_date_text(F.col("rec"))).alias("release_date"))
+    texts = films.select(*ORDER, release_date_text(F.col("rec")).alias("t"))
+    return normalize.with_date(texts, "t", "release_date").select(*ORDER, "release_date")
 
 
 def parse_running_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film record, its merged running time in minutes."""
     films = film_records(read_wiki_records(spark, folder))
-    return films.select(*ORDER, tx.parse_duration(running_time_text(F.col("rec"))).alias("running_time"))
+    texts = films.select(*ORDER, running_time_text(F.col("rec")).alias("t"))
+    return normalize.with_duration(texts, "t", "running_time").select(*ORDER, "running_time")
 
 
 def _money_texts(raw: DataFrame) -> DataFrame:
