@@ -145,3 +145,64 @@ def approx_popularity_quantiles(spark: SparkSession, folder: str, accuracy: int
     rows = F.array(*[F.struct(F.lit(q).cast("double").alias("q"), F.col("v")[i].cast("double").alias("value"))
                      for i, q in enumerate(qs)])
     return sketch.select(F.inline(rows))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the input tables.
+
+_DECIMAL = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_WS = r"[\s\pZ\x{0085}\x{000B}]"
+
+CLEAN_CATALOG_SQL = """
+SELECT belongs_to_collection, CAST(budget AS BIGINT) AS budget, genres, homepage, CAST(id AS BIGINT) AS id,
+       imdb_id, original_language, original_title, overview, CAST(popularity AS DOUBLE) AS popularity,
+       poster_path, production_companies, production_countries, CAST(release_date AS DATE) AS release_date,
+       CAST(revenue AS DOUBLE) AS revenue, CAST(runtime AS DOUBLE) AS runtime, spoken_languages, status,
+       tagline, title, coalesce(video = 'True', false) AS video, CAST(vote_average AS DOUBLE) AS vote_average,
+       CAST(vote_count AS BIGINT) AS vote_count
+FROM catalog_movies WHERE adult = 'False'
+"""
+
+VALIDATE_CATALOG_ROWS_SQL = f"""
+SELECT id, reason FROM (
+  SELECT id, CASE
+    WHEN adult IS NULL OR adult NOT IN ('True', 'False') THEN 'adult'
+    WHEN id IS NULL OR NOT regexp_full_match(id, '[0-9]+') THEN 'id'
+    WHEN budget IS NULL OR NOT regexp_full_match(budget, '-?[0-9]+') THEN 'budget'
+    WHEN popularity IS NOT NULL AND NOT regexp_full_match(popularity, '{_DECIMAL}') THEN 'popularity'
+    WHEN release_date IS NOT NULL AND NOT (regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL) THEN 'release_date'
+    WHEN (runtime IS NOT NULL AND NOT regexp_full_match(runtime, '{_DECIMAL}'))
+      OR (revenue IS NOT NULL AND NOT regexp_full_match(revenue, '{_DECIMAL}'))
+      OR (vote_average IS NOT NULL AND NOT regexp_full_match(vote_average, '{_DECIMAL}'))
+      OR (vote_count IS NOT NULL AND NOT regexp_full_match(vote_count, '[0-9]+')) THEN 'number'
+    WHEN video IS NOT NULL AND video NOT IN ('True', 'False') THEN 'video' END AS reason
+  FROM catalog_movies) WHERE reason IS NOT NULL
+"""
+
+CATALOG_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(*) - count({c}))::BIGINT AS null_count, "
+    f"count({c})::BIGINT AS non_null_count FROM catalog_movies" for c in config.CATALOG_COLUMNS)
+
+ADULT_DOMAIN_VIOLATIONS_SQL = """
+SELECT id, adult FROM catalog_movies WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+CATALOG_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS n FROM catalog_movies "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in CODED_COLUMNS)
+
+CATALOG_DUPLICATE_IDS_SQL = """
+SELECT id, sum(copies)::BIGINT AS n, count(*)::BIGINT AS distinct_rows FROM (
+  SELECT id, count(*) AS copies FROM catalog_movies GROUP BY ALL) GROUP BY id HAVING sum(copies) > 1
+""".replace("GROUP BY ALL", "GROUP BY " + ", ".join(config.CATALOG_COLUMNS))
+
+CATALOG_NUMERIC_LENIENT_SQL = "SELECT id, " + ", ".join(
+    f"CASE WHEN regexp_full_match(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'), '{_DECIMAL}') "
+    f"THEN CAST(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE) END AS {c}"
+    for c in ["budget", "revenue", "runtime", "popularity"]) + " FROM catalog_movies"
+
+CATALOG_MISSING_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT id, '{f}' AS field, CASE WHEN {f} IS NULL THEN 'null' ELSE 'blank' END AS state "
+    f"FROM catalog_movies WHERE {f} IS NULL OR regexp_full_match({f}, '{_WS}*')"
+    for f in ["title", "overview", "tagline"])

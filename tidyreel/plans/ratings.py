@@ -227,3 +227,108 @@ def approx_top_movies(spark: SparkSession, folder: str, k: int = 20) -> DataFram
     order = [F.col("n").desc(), F.col("movieId").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "movieId", "n")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the input tables. Each states
+# what its job returns; the tests compare the two.
+
+_VALID_RATING = ("userId IS NOT NULL AND movieId IS NOT NULL AND rating IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0) "
+                 "AND timestamp IS NOT NULL AND timestamp >= 788918400 AND timestamp < 1514764800")
+
+CLEAN_RATINGS_SQL = """
+SELECT userId, movieId, rating, make_timestamp(timestamp * 1000000) AS rated_at FROM movie_ratings
+"""
+
+VALIDATE_RATINGS_SQL = """
+SELECT * FROM (SELECT userId, movieId, rating, timestamp,
+  CASE WHEN userId IS NULL OR movieId IS NULL THEN 'null_key'
+       WHEN rating IS NULL THEN 'null_rating'
+       WHEN rating NOT IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0) THEN 'rating_domain'
+       WHEN timestamp IS NULL THEN 'null_timestamp'
+       WHEN timestamp < 788918400 OR timestamp >= 1514764800 THEN 'timestamp_range' END AS reason
+FROM movie_ratings) WHERE reason IS NOT NULL
+"""
+
+RATING_COUNTS_SQL = """
+SELECT movieId, rating, count(userId)::BIGINT AS n FROM movie_ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId, rating
+"""
+
+RATING_COUNT_PIVOT_SQL = "SELECT movieId, " + ", ".join(
+    f"CASE WHEN count_if(rating = {v}) > 0 THEN count(userId) FILTER (WHERE rating = {v}) END::BIGINT AS {c}"
+    for v, c in zip(config.RATING_VALUES, config.RATING_COLUMNS)
+) + " FROM movie_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId"
+
+RATINGS_DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, avg({c})::DOUBLE AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END::DOUBLE AS std, min({c})::DOUBLE AS min, "
+    f"quantile_cont({c}, 0.25)::DOUBLE AS p25, quantile_cont({c}, 0.5)::DOUBLE AS p50, "
+    f"quantile_cont({c}, 0.75)::DOUBLE AS p75, max({c})::DOUBLE AS max FROM movie_ratings"
+    for c in RATING_COLUMNS)
+
+RATING_HISTOGRAM_SQL = """
+WITH s AS (SELECT min(rating) AS lo, max(rating) AS hi FROM movie_ratings WHERE rating IS NOT NULL),
+b AS (SELECT CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi
+      FROM s WHERE lo IS NOT NULL),
+bins AS (SELECT range::INT AS bin FROM range(1, 11)),
+v AS (SELECT least(floor((r.rating - b.lo) / ((b.hi - b.lo) / 10))::INT + 1, 10) AS bin
+      FROM movie_ratings r, b WHERE r.rating IS NOT NULL)
+SELECT bins.bin, b.lo + (bins.bin - 1) * ((b.hi - b.lo) / 10) AS lower,
+       CASE WHEN bins.bin = 10 THEN b.hi ELSE b.lo + bins.bin * ((b.hi - b.lo) / 10) END AS upper,
+       count(v.bin)::BIGINT AS n
+FROM bins CROSS JOIN b LEFT JOIN v ON v.bin = bins.bin GROUP BY bins.bin, b.lo, b.hi
+"""
+
+DISTINCT_RATING_ROWS_SQL = "SELECT DISTINCT userId, movieId, rating, timestamp FROM movie_ratings"
+
+REPEATED_RATING_ROWS_SQL = """
+SELECT userId, movieId, rating, timestamp, count(*)::BIGINT AS copies FROM movie_ratings
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+LATEST_RATING_PER_USER_MOVIE_SQL = """
+SELECT userId, movieId, rating, timestamp, n_ratings FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY userId, movieId)::BIGINT AS n_ratings
+  FROM movie_ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL
+    AND timestamp IS NOT NULL) WHERE rn = 1
+"""
+
+ORPHAN_RATINGS_SQL = """
+WITH ids AS (SELECT DISTINCT try_cast(id AS BIGINT) AS id FROM catalog_movies WHERE regexp_full_match(id, '[0-9]+'))
+SELECT r.movieId, count(*)::BIGINT AS n FROM movie_ratings r LEFT JOIN ids ON ids.id = r.movieId
+WHERE r.movieId IS NOT NULL AND ids.id IS NULL GROUP BY r.movieId
+"""
+
+_SUMMARY = """
+WITH v AS (SELECT * FROM movie_ratings WHERE """ + _VALID_RATING + """),
+c AS (SELECT CAST(id AS BIGINT) AS id, min(title) AS title FROM catalog_movies WHERE adult = 'False' GROUP BY 1),
+s AS (SELECT v.movieId, c.title, count(*)::BIGINT AS n_ratings, avg(v.rating) AS mean_rating,
+             count(DISTINCT v.userId)::BIGINT AS n_users
+      FROM v JOIN c ON v.movieId = c.id GROUP BY v.movieId, c.title)
+"""
+
+MOVIE_RATING_SUMMARY_SQL = _SUMMARY + "SELECT * FROM s"
+
+TOP_RATED_MOVIES_SQL = _SUMMARY + """
+SELECT (row_number() OVER (ORDER BY mean_rating DESC, n_ratings DESC, movieId))::INT AS rank,
+       movieId, title, n_ratings, mean_rating
+FROM s WHERE n_ratings >= 50 ORDER BY rank LIMIT 100
+"""
+
+RATINGS_BY_YEAR_SQL = """
+SELECT year(make_timestamp(timestamp * 1000000))::INT AS year, count(*)::BIGINT AS n, avg(rating) AS mean_rating,
+       count(DISTINCT userId)::BIGINT AS n_users, count(DISTINCT movieId)::BIGINT AS n_movies
+FROM movie_ratings WHERE """ + _VALID_RATING + " GROUP BY 1"
+
+USER_ACTIVITY_SUMMARY_SQL = """
+SELECT userId, count(*)::BIGINT AS n, count(DISTINCT movieId)::BIGINT AS n_movies, avg(rating) AS mean_rating,
+       make_timestamp(min(timestamp) * 1000000) AS first_at, make_timestamp(max(timestamp) * 1000000) AS last_at
+FROM movie_ratings WHERE """ + _VALID_RATING + " GROUP BY userId"
+
+APPROX_TOP_MOVIES_SQL = """
+SELECT (row_number() OVER (ORDER BY n DESC, movieId))::INT AS rank, movieId, n FROM (
+  SELECT movieId, count(*)::BIGINT AS n FROM movie_ratings WHERE movieId IS NOT NULL GROUP BY movieId)
+ORDER BY rank LIMIT 20
+"""

@@ -336,3 +336,90 @@ def record_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each record key with the JSON types of its values and how often."""
     kv = records.key_values(records.valid_records(read_wiki_records(spark, folder)))
     return kv.groupBy("key", "value_type").agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over a view named wiki_records. Money parsing needs
+# regex lookahead, which DuckDB lacks, so only the other jobs have one.
+
+def _path(key: str) -> str:
+    return "'$.\"" + key.replace("'", "''") + "\"'"
+
+
+_VALID = """valid AS (
+  SELECT src_file, src_pos, record FROM wiki_records
+  WHERE coalesce(CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT', false))"""
+
+_FILMS = _VALID + """,
+films AS (
+  SELECT src_file, src_pos, record FROM valid
+  WHERE (list_contains(json_keys(record), 'Director') OR list_contains(json_keys(record), 'Directed by'))
+    AND list_contains(json_keys(record), 'imdb_link') AND NOT list_contains(json_keys(record), 'No. of episodes'))"""
+
+_IDS = _FILMS + """,
+ids AS (
+  SELECT src_file, src_pos, record,
+         CASE WHEN json_type(record, '$.imdb_link') = 'VARCHAR'
+              THEN nullif(regexp_extract(json_extract_string(record, '$.imdb_link'), 'tt[0-9]{7}'), '') END AS imdb_id
+  FROM films)"""
+
+_FIRSTS = _IDS + """,
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY src_file, src_pos) AS rn FROM ids)
+  WHERE rn = 1)"""
+
+_TYPE = """CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+  WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'number' END"""
+
+PARSE_WIKI_RECORDS_SQL = """
+SELECT src_file, src_pos,
+       coalesce(CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT', false) AS valid,
+       CASE WHEN coalesce(CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT', false)
+            THEN len(json_keys(record))::BIGINT END AS key_count
+FROM wiki_records
+"""
+
+FILTER_FILM_RECORDS_SQL = "WITH " + _FILMS + " SELECT src_file, src_pos FROM films"
+
+EXTRACT_IMDB_ID_SQL = "WITH " + _IDS + " SELECT src_file, src_pos, imdb_id FROM ids"
+
+DEDUPE_WIKI_BY_IMDB_SQL = "WITH " + _FIRSTS + " SELECT imdb_id, src_file, src_pos FROM firsts"
+
+DUPLICATE_WIKI_IMDB_IDS_SQL = "WITH " + _FIRSTS + """
+SELECT f.imdb_id, c.n, f.src_file AS first_file, f.src_pos AS first_pos
+FROM firsts f JOIN (SELECT imdb_id, count(*)::BIGINT AS n FROM ids WHERE imdb_id IS NOT NULL GROUP BY imdb_id) c
+  ON c.imdb_id = f.imdb_id WHERE c.n >= 2
+"""
+
+HEAD_RECORDS_SQL = "SELECT src_file, src_pos, record FROM wiki_records ORDER BY src_file, src_pos LIMIT 5"
+
+RECORD_KEY_VALUES_SQL = "WITH " + _VALID + f"""
+SELECT v.src_file, v.src_pos, e.key, {_TYPE} AS value_type,
+       CASE WHEN e.type = 'NULL' THEN NULL ELSE e.value::VARCHAR END AS value_json
+FROM valid v, json_each(v.record) e
+"""
+
+RECORD_KEY_PROFILE_SQL = "WITH " + _VALID + f"""
+SELECT e.key, {_TYPE} AS value_type, count(*)::BIGINT AS n FROM valid v, json_each(v.record) e GROUP BY ALL
+"""
+
+ALT_TITLE_KEY_COUNTS_SQL = "WITH " + _FILMS + """
+SELECT k AS key, count(*)::BIGINT AS n FROM (SELECT unnest(json_keys(record)) AS k FROM films)
+WHERE k IN (""" + ", ".join("'" + k + "'" for k in config.ALT_TITLE_KEYS) + ") GROUP BY k"
+
+MERGE_KEY_ALIASES_SQL = "WITH " + _FILMS + ",\nmerged AS (" + " UNION ALL ".join(
+    f"SELECT src_file, src_pos, '{canonical}' AS canonical_key, coalesce("
+    + ", ".join(f"json_extract(record, {_path(k)})" for k in [*aliases, canonical])
+    + ") AS v FROM films"
+    for canonical, aliases in config.KEY_ALIASES.items()) + """)
+SELECT src_file, src_pos, canonical_key, CASE WHEN json_type(v) = 'NULL' THEN NULL ELSE v::VARCHAR END AS value_json
+FROM merged WHERE v IS NOT NULL
+"""
+
+WIKI_LANGUAGE_COUNTS_SQL = "WITH " + _FIRSTS + """
+SELECT value, count(*)::BIGINT AS n FROM (
+  SELECT CASE WHEN json_type(record, '$.Language') = 'VARCHAR' THEN json_extract_string(record, '$.Language')
+              WHEN json_type(record, '$.Language') <> 'NULL' THEN json_extract(record, '$.Language')::VARCHAR END
+         AS value
+  FROM firsts) WHERE value IS NOT NULL GROUP BY value
+"""
