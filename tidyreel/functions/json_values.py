@@ -80,3 +80,44 @@ def as_text_list(v: Column) -> Column:
 def groupable(v: Column) -> Column:
     """A grouping key for a variant: a string's text, else its JSON text."""
     return F.coalesce(string_value(v), json_text(v))
+
+
+# ---------------------------------------------------------------- SQL-text forms
+# The same functions written as Spark SQL expression text. A wide projection
+# built from these costs one call into the JVM per column instead of one per
+# sub-expression; they compile to the same plan as the Column forms above.
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def lookup_sql(rec: str, key: str) -> str:
+    return f"try_element_at({rec}, {sql_literal(key)})"
+
+
+def first_present_sql(rec: str, keys: list[str]) -> str:
+    """Value of the first present key among ``keys`` (JSON null counts as present)."""
+    parts = [lookup_sql(rec, k) for k in keys]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+
+
+def string_value_sql(v: str) -> str:
+    return f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN try_cast({v} AS STRING) END"
+
+
+def _item_text_sql(x: str) -> str:
+    return f"coalesce({string_value_sql(x)}, to_json({x}))"
+
+
+def flatten_text_sql(v: str) -> str:
+    return (f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN try_cast({v} AS STRING) "
+            f"WHEN schema_of_variant({v}) LIKE 'ARRAY%' THEN "
+            f"array_join(transform(try_cast({v} AS ARRAY<VARIANT>), x -> {_item_text_sql('x')}), ' ') END")
+
+
+def as_text_list_sql(v: str) -> str:
+    return (f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN CAST(NULL AS ARRAY<STRING>) "
+            f"WHEN schema_of_variant({v}) LIKE 'ARRAY%' THEN "
+            f"transform(try_cast({v} AS ARRAY<VARIANT>), x -> {_item_text_sql('x')}) "
+            f"ELSE array({_item_text_sql(v)}) END")

@@ -22,10 +22,10 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     unique (ties fall to equal rows).
     """
     others = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in others])
-    ordering = F.struct(*[F.col(c) for c in order])
-    first = df.groupBy(*keys).agg(F.min_by(payload, ordering).alias("_first"))
-    return first.select(*keys, *[F.col("_first")[c].alias(c) for c in others])
+    payload = ", ".join(f"`{c}`" for c in others)
+    ordering = ", ".join(f"`{c}`" for c in order)
+    first = df.groupBy(*keys).agg(F.expr(f"min_by(struct({payload}), struct({ordering}))").alias("_first"))
+    return first.select(*keys, "_first.*")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

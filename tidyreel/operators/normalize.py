@@ -37,3 +37,29 @@ def with_date(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
 def with_duration(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add minutes read from ``text_col`` (hours and minutes, or minutes)."""
     return df.withColumn(out_col, tx.parse_duration(F.col(text_col)))
+
+
+def with_parsed(df: DataFrame, money: dict[str, str] | None = None, budget: dict[str, str] | None = None,
+                date: dict[str, str] | None = None, duration: dict[str, str] | None = None) -> DataFrame:
+    """Several normalisers at once, each mapping ``{text column: output column}``.
+
+    Two projections in all: one for the prepared texts and tokens, one for
+    the values.
+    """
+    money, budget, date, duration = money or {}, budget or {}, date or {}, duration or {}
+    tokens = {}
+    for src, out in money.items():
+        tokens[f"_{out}_token"] = tx.money_token(F.col(src))
+    for src, out in budget.items():
+        tokens[f"_{out}_token"] = tx.money_token(tx.budget_text(F.col(src)))
+    for src, out in date.items():
+        tokens[f"_{out}_token"] = tx.date_token(F.col(src))
+    df = df.withColumns(tokens)
+    values = {}
+    for out in [*money.values(), *budget.values()]:
+        values[out] = tx.money_value(F.col(f"_{out}_token"))
+    for out in date.values():
+        values[out] = tx.date_from_token(F.col(f"_{out}_token"))
+    for src, out in duration.items():
+        values[out] = tx.parse_duration(F.col(src))
+    return df.withColumns(values).drop(*tokens)

@@ -61,42 +61,59 @@ def deduplicated_films(raw: DataFrame) -> DataFrame:
     return firsts.select("imdb_id", *ORDER, "rec")
 
 
-def box_office_text(rec: Column) -> Column:
-    return jv.flatten_text(records.lookup(rec, "Box office"))
+def _keys(canonical: str) -> list[str]:
+    """Keys consulted for a canonical key: its aliases by priority, then itself."""
+    return [*config.KEY_ALIASES.get(canonical, []), canonical]
 
 
-def budget_raw_text(rec: Column) -> Column:
-    return jv.flatten_text(records.lookup(rec, "Budget"))
+def _flat(keys: list[str]) -> Column:
+    """Flattened text of the first present key of the ``rec`` column."""
+    return F.expr(jv.flatten_text_sql(jv.first_present_sql("rec", keys)))
 
 
-def release_date_text(rec: Column) -> Column:
-    return jv.flatten_text(merged(rec, "Release date"))
+def box_office_text() -> Column:
+    return _flat(["Box office"])
 
 
-def running_time_text(rec: Column) -> Column:
-    return jv.flatten_text(merged(rec, "Running time"))
+def budget_raw_text() -> Column:
+    return _flat(["Budget"])
 
 
-def free_text_columns(rec: Column) -> list[Column]:
-    """Flattened free-text fields of a record, ready for the normalisers."""
-    return [box_office_text(rec).alias("_box_office_text"),
-            budget_raw_text(rec).alias("_budget_text"),
-            release_date_text(rec).alias("_release_date_text"),
-            running_time_text(rec).alias("_running_time_text")]
+def release_date_text() -> Column:
+    return _flat(_keys("Release date"))
+
+
+def running_time_text() -> Column:
+    return _flat(_keys("Running time"))
+
+
+def free_text_columns() -> list[Column]:
+    """Flattened free-text fields of the ``rec`` column, ready for the normalisers."""
+    return [box_office_text().alias("_box_office_text"),
+            budget_raw_text().alias("_budget_text"),
+            release_date_text().alias("_release_date_text"),
+            running_time_text().alias("_running_time_text")]
 
 
 def with_typed_values(df: DataFrame) -> DataFrame:
     """Replace the flattened free-text columns by money, date and minutes."""
-    df = normalize.with_money(df, "_box_office_text", "box_office")
-    df = normalize.with_budget(df, "_budget_text", "budget")
-    df = normalize.with_date(df, "_release_date_text", "release_date")
-    df = normalize.with_duration(df, "_running_time_text", "running_time")
+    df = normalize.with_parsed(df, money={"_box_office_text": "box_office"},
+                               budget={"_budget_text": "budget"},
+                               date={"_release_date_text": "release_date"},
+                               duration={"_running_time_text": "running_time"})
     return df.drop("_box_office_text", "_budget_text", "_release_date_text", "_running_time_text")
 
 
-def list_columns(rec: Column) -> list[Column]:
-    """Credit and other list fields of a record as ``array<string>``."""
-    return [jv.as_text_list(merged(rec, key)).alias(name) for name, key in config.WIKI_LIST_FIELDS.items()]
+def text_columns() -> list[Column]:
+    """url, imdb link and title as their string values."""
+    return [F.expr(jv.string_value_sql(jv.lookup_sql("rec", key))).alias(name)
+            for name, key in config.WIKI_TEXT_FIELDS.items()]
+
+
+def list_columns() -> list[Column]:
+    """Credit and other list fields of the ``rec`` column as ``array<string>``."""
+    return [F.expr(jv.as_text_list_sql(jv.first_present_sql("rec", _keys(key)))).alias(name)
+            for name, key in config.WIKI_LIST_FIELDS.items()]
 
 
 WIKI_MOVIE_COLUMNS = (["imdb_id"] + list(config.WIKI_TEXT_FIELDS)
@@ -114,12 +131,8 @@ def wiki_movies(raw: DataFrame) -> DataFrame:
     per surviving film. The sparse-column rule is applied with every output
     column protected, so it never removes one.
     """
-    rec = F.col("rec")
     films = films_with_ids(raw)
-    fields = films.select("imdb_id", *ORDER,
-                          *[jv.string_value(records.lookup(rec, key)).alias(name)
-                            for name, key in config.WIKI_TEXT_FIELDS.items()],
-                          *free_text_columns(rec), *list_columns(rec))
+    fields = films.select("imdb_id", *ORDER, *text_columns(), *free_text_columns(), *list_columns())
     firsts = clean.dedupe_keep_first(fields, ["imdb_id"], ORDER)
     typed = with_typed_values(firsts.drop(*ORDER))
     typed = clean.drop_sparse_columns(typed, config.SPARSE_NULL_RATIO, keep=WIKI_MOVIE_COLUMNS)
@@ -211,28 +224,28 @@ def flatten_list_text(spark: SparkSession, folder: str) -> DataFrame:
 def parse_box_office(spark: SparkSession, folder: str) -> DataFrame:
     """Per film record, its box office in dollars."""
     films = film_records(read_wiki_records(spark, folder))
-    texts = films.select(*ORDER, box_office_text(F.col("rec")).alias("t"))
+    texts = films.select(*ORDER, box_office_text().alias("t"))
     return normalize.with_money(texts, "t", "box_office").select(*ORDER, "box_office")
 
 
 def parse_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Per film record, its budget in dollars (ranges to upper end, marks removed)."""
     films = film_records(read_wiki_records(spark, folder))
-    texts = films.select(*ORDER, budget_raw_text(F.col("rec")).alias("t"))
+    texts = films.select(*ORDER, budget_raw_text().alias("t"))
     return normalize.with_budget(texts, "t", "budget").select(*ORDER, "budget")
 
 
 def parse_release_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per film record, its merged release date as a calendar date."""
     films = film_records(read_wiki_records(spark, folder))
-    texts = films.select(*ORDER, release_date_text(F.col("rec")).alias("t"))
+    texts = films.select(*ORDER, release_date_text().alias("t"))
     return normalize.with_date(texts, "t", "release_date").select(*ORDER, "release_date")
 
 
 def parse_running_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per film record, its merged running time in minutes."""
     films = film_records(read_wiki_records(spark, folder))
-    texts = films.select(*ORDER, running_time_text(F.col("rec")).alias("t"))
+    texts = films.select(*ORDER, running_time_text().alias("t"))
     return normalize.with_duration(texts, "t", "running_time").select(*ORDER, "running_time")
 
 
@@ -240,9 +253,9 @@ def _money_texts(raw: DataFrame) -> DataFrame:
     """``imdb_id, field, text`` for box office and prepared budget texts."""
     firsts = deduplicated_films(raw)
     rec = F.col("rec")
-    pairs = F.array(F.struct(F.lit("box_office").alias("field"), box_office_text(rec).alias("text")),
+    pairs = F.array(F.struct(F.lit("box_office").alias("field"), box_office_text().alias("text")),
                     F.struct(F.lit("budget").alias("field"),
-                             tx.budget_text(budget_raw_text(rec)).alias("text")))
+                             tx.budget_text(budget_raw_text()).alias("text")))
     rows = firsts.select("imdb_id", F.explode(pairs).alias("p"))
     return rows.select("imdb_id", F.col("p.field").alias("field"), F.col("p.text").alias("text"))
 
@@ -270,14 +283,14 @@ def unmatched_money_text(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_date_text(spark: SparkSession, folder: str) -> DataFrame:
     """Release-date texts containing none of the four date forms."""
     firsts = deduplicated_films(read_wiki_records(spark, folder))
-    texts = firsts.select("imdb_id", release_date_text(F.col("rec")).alias("text"))
+    texts = firsts.select("imdb_id", release_date_text().alias("text"))
     return texts.where(F.col("text").isNotNull() & tx.date_token(F.col("text")).isNull())
 
 
 def unmatched_duration_text(spark: SparkSession, folder: str) -> DataFrame:
     """Running-time texts that do not start with a number of minutes."""
     firsts = deduplicated_films(read_wiki_records(spark, folder))
-    texts = firsts.select("imdb_id", running_time_text(F.col("rec")).alias("text"))
+    texts = firsts.select("imdb_id", running_time_text().alias("text"))
     starts = tx.contains(F.col("text"), config.MINUTES_PREFIX, ignore_case=True)
     return texts.where(F.col("text").isNotNull() & ~starts)
 
