@@ -73,3 +73,31 @@ def test_pivot_counts_null_vs_fill(spark):
     filled = {r["m"]: (r["c1"], r["c2"]) for r in
               reshape.pivot_counts(df, "m", "r", [1.0, 2.0], ["c1", "c2"], "u", fill=0).collect()}
     assert filled == {1: (1, 0), 2: (0, 0), 3: (0, 0)}
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import random
+    from tidyreel.operators.quantiles import exact_quantiles
+    random.seed(5)
+    data = [("a", float(random.randint(0, 50))) for _ in range(3000)] + [("b", float(x)) for x in (1, 2, 3, 10)]
+    data += [("c", 7.0), ("a", None)]
+    df = spark.createDataFrame(data, "k string, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, "k", "x", probs)
+    for k in "abc":
+        xs = sorted(x for kk, x in data if kk == k and x is not None)
+        for p in probs:
+            pos = p * (len(xs) - 1)
+            lo, hi = int(pos // 1), -int(-pos // 1)
+            assert got[(k, p)] == xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+
+
+def test_quantile_paths_agree(spark):
+    import random
+    from tidyreel.operators.quantiles import bracketed_quantiles, selected_quantiles
+    random.seed(11)
+    data = [("a", float(random.randint(0, 100000))) for _ in range(20000)] + [("b", 1.0), ("b", 2.0)]
+    df = spark.createDataFrame(data, "k string, x double")
+    probs = [0.25, 0.5, 0.75]
+    fast = bracketed_quantiles(df, "k", "x", probs)
+    assert fast is not None and fast == selected_quantiles(df, "k", "x", probs)

@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyreel.operators import quantiles
+
 
 def _stack(pairs: Sequence[tuple[str, Column]], name: str = "column_name") -> Column:
     """Explode ``(label, struct)`` pairs into rows."""
@@ -73,30 +75,26 @@ def constant_columns(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Quartiles are exact (linear interpolation between closest ranks); the
-    exact percentile keeps one counter per distinct value of the column.
+    The moments, extremes and quantile sketches come from one aggregate; the
+    exact quartiles are then settled by
+    :func:`tidyreel.operators.quantiles.column_quantiles` without gathering
+    a column into one task. Only one row per column reaches the driver.
     """
+    spark: SparkSession = df.sparkSession
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(f"`{c}`").cast("double")
         aggs += [F.count(x).alias(f"count{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
-    wide = df.agg(*aggs)
-    pairs = [(c, F.struct(F.col(f"count{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
-                          F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                          F.col(f"q{i}").alias("q"), F.col(f"max{i}").alias("max")))
-             for i, c in enumerate(columns)]
-    s = wide.select(_stack(pairs).alias("s"))
-    return s.select(F.col("s.column_name").alias("column_name"),
-                    F.col("s.v.count").cast("bigint").alias("count"),
-                    F.col("s.v.mean").alias("mean"),
-                    F.when(F.col("s.v.count") >= 2, F.col("s.v.std")).alias("std"),
-                    F.col("s.v.min").alias("min"),
-                    F.col("s.v.q")[0].alias("p25"), F.col("s.v.q")[1].alias("p50"),
-                    F.col("s.v.q")[2].alias("p75"),
-                    F.col("s.v.max").alias("max"))
+                 F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    probs = [0.25, 0.5, 0.75]
+    q, row = quantiles.column_quantiles(df, columns, probs, extra_aggs=aggs)
+    out = []
+    for i, c in enumerate(columns):
+        n = row[f"count{i}"]
+        out.append((c, n, row[f"mean{i}"], row[f"std{i}"] if n >= 2 else None, row[f"min{i}"],
+                    q.get((c, 0.25)), q.get((c, 0.5)), q.get((c, 0.75)), row[f"max{i}"]))
+    return spark.createDataFrame(out, "column_name string, count bigint, mean double, std double, min double, "
+                                      "p25 double, p50 double, p75 double, max double")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:

@@ -187,14 +187,15 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
                       tx.epoch_to_timestamp(F.col("last")).alias("last_at"))
 
 
-def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.01,
+def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.02,
                            exact_below: int = 200) -> DataFrame:
     """Distinct raters per film: a HyperLogLog estimate, exact for small films.
 
-    The sketch pass keeps one fixed-size register array per film. Films
-    whose estimate is below ``exact_below`` (with a 1% relative error, every
-    film whose true count is below 100 lands there) are recounted exactly
-    from their own rows only, which by construction are few.
+    The sketch pass keeps one fixed-size register array per film (2%
+    relative standard error, so the 5% bound holds for well over 97% of
+    films). Films whose estimate is below ``exact_below`` (every film whose
+    true count is below 100 lands there) are recounted exactly from their
+    own rows only, which by construction are few.
     """
     r = read_ratings(spark, folder).where(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
     approx = r.groupBy("movieId").agg(F.approx_count_distinct("userId", rsd).alias("estimate"))
