@@ -170,3 +170,29 @@ def test_approximations_within_stated_error(spark, sf):
     assert good >= 0.97 * len(both)
     q = ratings.approx_rating_quantiles(spark, sf).collect()
     assert q and all(r["n"] >= 100 and 0.5 <= r["p50"] <= r["p90"] for r in q)
+
+
+def test_reload_is_all_or_nothing(spark, golden, tmp_path):
+    from tidyreel.plans import loads
+    from tidyreel.sinks.tables import TableStore
+    store = TableStore(spark, str(tmp_path / "tables"))
+    first = loads.run_etl(spark, golden, store)
+    before_movies, before_ratings = rows_of(first), rows_of(store.read("ratings"))
+    assert len(before_ratings) == len(RATINGS) and store.read("ratings").columns == ["userId", "movieId", "rating", "timestamp"]
+    again = loads.run_etl(spark, golden, store)
+    assert rows_of(again) == before_movies and rows_of(store.read("ratings")) == before_ratings
+    bad = str(tmp_path / "bad")
+    spark.read.parquet(f"{golden}/wiki_records.parquet").write.parquet(f"{bad}/wiki_records.parquet")
+    spark.read.parquet(f"{golden}/movie_ratings.parquet").limit(2).write.parquet(f"{bad}/movie_ratings.parquet")
+    rows = CATALOG + [catalog_row("12", "tt0000012", "90.0", "12.5", "1.0")]
+    spark.createDataFrame(rows, CATALOG_SCHEMA).write.parquet(f"{bad}/catalog_movies.parquet")
+    with pytest.raises(Exception, match="column budget"):
+        loads.run_etl(spark, bad, store)
+    assert rows_of(store.read("movies")) == before_movies and rows_of(store.read("ratings")) == before_ratings
+    audit = store.read("load_audit").collect()
+    assert sorted(r["table_name"] for r in audit) == ["movies", "movies", "ratings", "ratings"]
+
+
+def rows_of(df):
+    from tests.helpers import rows
+    return rows(df)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel import config
+from tidyreel.operators import records
 from tidyreel.plans import catalog as catalog_plan
 from tidyreel.plans import movies as movies_plan
 from tidyreel.session import fresh_dir, table_path
 from tidyreel.sinks.ledger import ChunkedLoad
 from tidyreel.sinks.tables import LoadReport, TableExistsError, TableStore, remove_own_folder
-from tidyreel.operators import records
 from tidyreel.sources.tables import RATINGS_SCHEMA, read_catalog, read_ratings, read_wiki_records
 
 MOVIES = "movies"
@@ -37,18 +37,19 @@ def record_audit(store: TableStore, reports: list[LoadReport], run_id: str) -> D
 def run_etl(spark: SparkSession, folder: str, store: TableStore, run_id: str = "run") -> DataFrame:
     """Extract, clean, reconcile and reload the movies and ratings tables.
 
-    Order of work: read the three inputs with declared schemas; set aside
-    malformed encyclopedia records; evaluate every strict catalog conversion;
-    build the movies rows and stage both tables in full. Only then are the
-    old rows replaced, movies first, then ratings (raw rows, unchanged), and
-    one audit row is written per table. Returns the movies table read back.
+    Order of work: read the three inputs with declared schemas; evaluate
+    every strict catalog conversion; set aside malformed encyclopedia
+    records; build the movies rows and stage both tables in full. Only then
+    are the old rows replaced, movies first, then ratings (raw rows,
+    unchanged), and one audit row is written per table. Returns the movies
+    table read back.
     """
     wiki_raw = read_wiki_records(spark, folder)
     catalog_raw = read_catalog(spark, folder)
     ratings_raw = read_ratings(spark, folder)
 
-    store.replace(QUARANTINE, records.invalid_records(wiki_raw).select("src_file", "src_pos", "record"))
     catalog_plan.validate_typed(catalog_plan.typed_catalog(catalog_raw))
+    store.replace(QUARANTINE, records.invalid_records(wiki_raw).select("src_file", "src_pos", "record"))
 
     movies_rows = movies_plan.movies_from(wiki_raw, catalog_raw)
     staged_movies = store.stage(movies_rows, MOVIES)

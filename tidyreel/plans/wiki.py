@@ -436,3 +436,91 @@ SELECT value, count(*)::BIGINT AS n FROM (
          AS value
   FROM firsts) WHERE value IS NOT NULL GROUP BY value
 """
+
+_WS = r"[\s\pZ\x{0085}\x{000B}]"
+_D = r"\p{Nd}"
+
+
+def _flat_sql(v: str) -> str:
+    """DuckDB: one text for a JSON string or list value (NULL otherwise)."""
+    return (f"CASE json_type({v}) WHEN 'VARCHAR' THEN json_extract_string({v}, '$') "
+            f"WHEN 'ARRAY' THEN array_to_string(list_transform(json_extract({v}, '$[*]'), lambda x: "
+            f"CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') ELSE x::VARCHAR END), ' ') END")
+
+
+def _merged_sql(canonical: str) -> str:
+    keys = [*config.KEY_ALIASES.get(canonical, []), canonical]
+    parts = [f"json_extract(record, {_path(k)})" for k in keys]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+
+
+_DATE = "|".join([
+    "(?:" + "|".join(config.MONTH_NAMES) + f"){_WS}[123]{_D},{_WS}{_D}{{4}}",
+    f"{_D}{{4}}.[01]{_D}.[123]{_D}",
+    "(?:" + "|".join(config.MONTH_NAMES) + f"){_WS}{_D}{{4}}",
+    f"{_D}{{4}}",
+])
+_MONTH_LIST = "[" + ", ".join(f"'{m}'" for m in config.MONTH_NAMES) + "]"
+
+FLATTEN_LIST_TEXT_SQL = "WITH " + _VALID + f"""
+SELECT v.src_file, v.src_pos, e.key, {_flat_sql('e.value')} AS text
+FROM valid v, json_each(v.record) e WHERE e.type IN ('VARCHAR', 'ARRAY')
+"""
+
+PARSE_RUNNING_TIME_SQL = "WITH " + _FILMS + f""",
+t AS (SELECT src_file, src_pos, {_flat_sql(_merged_sql('Running time'))} AS t FROM films),
+m AS (SELECT *, regexp_extract(t, '({_D}+){_WS}*(?:ho?u?r?s?{_WS}*({_D}*)|(m))', ['h', 'mi', 'mo']) AS g FROM t)
+SELECT src_file, src_pos,
+       CASE WHEN t IS NULL THEN NULL
+            WHEN g.mo = 'm' THEN coalesce(try_cast(g.h AS DOUBLE), 0)
+            ELSE coalesce(try_cast(g.h AS DOUBLE), 0) * 60 + coalesce(try_cast(g.mi AS DOUBLE), 0) END
+       AS running_time
+FROM m
+"""
+
+PARSE_RELEASE_DATE_SQL = "WITH " + _FILMS + f""",
+t AS (SELECT src_file, src_pos, nullif(regexp_extract({_flat_sql(_merged_sql('Release date'))}, '{_DATE}', 0), '')
+      AS tok FROM films),
+p AS (SELECT src_file, src_pos, tok,
+             nullif(regexp_extract(tok, '^([A-Z][a-z]+){_WS}', 1), '') AS month_name,
+             nullif(regexp_extract(tok, '^[A-Z][a-z]+{_WS}({_D}{_D}),{_WS}', 1), '') AS named_day,
+             regexp_extract(tok, '({_D}{{4}})$', 1) AS named_year,
+             regexp_full_match(tok, '{_D}{{4}}.{_D}{_D}.{_D}{_D}') AS iso FROM t),
+ymd AS (SELECT src_file, src_pos,
+          CASE WHEN month_name IS NOT NULL THEN try_cast(named_year AS INT)
+               WHEN iso THEN try_cast(substr(tok, 1, 4) AS INT) WHEN tok IS NOT NULL THEN try_cast(tok AS INT) END AS y,
+          CASE WHEN month_name IS NOT NULL THEN nullif(list_position({_MONTH_LIST}, month_name), 0)
+               WHEN iso THEN try_cast(substr(tok, 6, 2) AS INT) WHEN tok IS NOT NULL THEN 1 END AS m,
+          CASE WHEN month_name IS NOT NULL THEN coalesce(try_cast(named_day AS INT), 1)
+               WHEN iso THEN try_cast(substr(tok, 9, 2) AS INT) WHEN tok IS NOT NULL THEN 1 END AS d
+        FROM p)
+SELECT src_file, src_pos,
+       CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, d), '%Y-%m-%d')::DATE END AS release_date
+FROM ymd
+"""
+
+UNMATCHED_DURATION_TEXT_SQL = "WITH " + _FIRSTS + f""",
+t AS (SELECT imdb_id, {_flat_sql(_merged_sql('Running time'))} AS text FROM firsts)
+SELECT imdb_id, text FROM t WHERE text IS NOT NULL AND NOT regexp_matches(text, '^{_D}*{_WS}*m', 'i')
+"""
+
+UNMATCHED_DATE_TEXT_SQL = "WITH " + _FIRSTS + f""",
+t AS (SELECT imdb_id, {_flat_sql(_merged_sql('Release date'))} AS text FROM firsts)
+SELECT imdb_id, text FROM t WHERE text IS NOT NULL AND regexp_extract(text, '{_DATE}', 0) = ''
+"""
+
+NON_STRING_VALUES_SQL = "WITH " + _FILMS + ",\nv AS (" + " UNION ALL ".join(
+    f"SELECT src_file, src_pos, '{k}' AS key, {_merged_sql(k)} AS v FROM films"
+    for k in config.WIKI_FREE_TEXT_KEYS) + """)
+SELECT src_file, src_pos, key,
+       CASE json_type(v) WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+            ELSE 'number' END AS value_type, v::VARCHAR AS value_json
+FROM v WHERE v IS NOT NULL AND json_type(v) NOT IN ('VARCHAR', 'NULL')
+"""
+
+FOLD_ALT_TITLES_SQL = "WITH " + _FILMS + """,
+e AS (SELECT src_file, src_pos, list_filter([""" + ", ".join(
+    f"{{'k': '{k}', 'v': json_extract(record, {_path(k)})::VARCHAR}}" for k in config.ALT_TITLE_KEYS) + """],
+    lambda x: x.v IS NOT NULL) AS kv FROM films)
+SELECT src_file, src_pos, CASE WHEN len(kv) > 0 THEN map_from_entries(kv) END AS alt_titles FROM e
+"""
