@@ -295,6 +295,24 @@ def unmatched_duration_text(spark: SparkSession, folder: str) -> DataFrame:
     return texts.where(F.col("text").isNotNull() & ~starts)
 
 
+def running_time_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many running-time texts fit each duration form, for review.
+
+    Over deduplicated film records with non-null merged running-time text:
+    ``minutes_only`` counts texts that are optional digits, optional spaces
+    and exactly 'minutes'; ``minutes_prefix`` those starting with optional
+    digits, optional spaces and 'm' (both case-insensitive); ``parsed`` those
+    with a match of the duration pattern the running-time parser reads.
+    """
+    firsts = deduplicated_films(read_wiki_records(spark, folder))
+    texts = firsts.select(running_time_text().alias("t")).where(F.col("t").isNotNull())
+    t = F.col("t")
+    return texts.agg(F.count(F.lit(1)).alias("non_null"),
+                     F.count_if(tx.contains(t, config.MINUTES_ONLY, ignore_case=True)).alias("minutes_only"),
+                     F.count_if(tx.contains(t, config.MINUTES_PREFIX, ignore_case=True)).alias("minutes_prefix"),
+                     F.count_if(tx.contains(t, config.DURATION)).alias("parsed"))
+
+
 def non_string_values(spark: SparkSession, folder: str) -> DataFrame:
     """Free-text field values of film records that are not plain strings."""
     films = film_records(read_wiki_records(spark, folder))
@@ -524,3 +542,12 @@ e AS (SELECT src_file, src_pos, list_filter([""" + ", ".join(
     lambda x: x.v IS NOT NULL) AS kv FROM films)
 SELECT src_file, src_pos, CASE WHEN len(kv) > 0 THEN map_from_entries(kv) END AS alt_titles FROM e
 """
+
+RUNNING_TIME_PATTERN_COVERAGE_SQL = "WITH " + _FIRSTS + f""",
+t AS (SELECT {_flat_sql(_merged_sql('Running time'))} AS t FROM firsts)
+SELECT count(*)::BIGINT AS non_null,
+       count_if(regexp_matches(t, '^{_D}*{_WS}*minutes$', 'i'))::BIGINT AS minutes_only,
+       count_if(regexp_matches(t, '^{_D}*{_WS}*m', 'i'))::BIGINT AS minutes_prefix,
+       count_if(regexp_matches(t, '({_D}+){_WS}*(?:ho?u?r?s?{_WS}*({_D}*)|(m))'))::BIGINT AS parsed
+FROM t WHERE t IS NOT NULL
+"""
