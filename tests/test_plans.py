@@ -58,3 +58,18 @@ def test_catalog_csv_with_quoted_newlines(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text(header + "\n" + ",".join(values) + "\n")
     row = tables.scan_catalog_csv(spark, str(tmp_path / "catalog.csv")).collect()[0]
     assert row["id"] == "7" and row["overview"] == 'A tale, with "quotes"\nand a newline' and row["title"] is None
+
+
+def test_hot_key_dedup_combines_before_shuffle(spark):
+    from pyspark.sql import functions as F
+    from tidyreel.operators import clean
+    # One NULL key holds most rows, spread over many partitions.
+    df = (spark.range(0, 20000, numPartitions=16)
+          .select(F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).alias("k"),
+                  F.col("id").alias("pos"), (F.col("id") * 7).alias("v")))
+    first = clean.dedupe_keep_first(df, ["k"], ["pos"])
+    plan = _plan(first)
+    exchange_at = plan.index("Exchange")
+    assert "partial_min_by" in plan[exchange_at:]
+    got = {r["k"]: r["pos"] for r in first.collect()}
+    assert got[None] == 1 and len(got) == 1 + 20000 // 3 + 1
