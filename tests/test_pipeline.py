@@ -196,3 +196,14 @@ def test_reload_is_all_or_nothing(spark, golden, tmp_path):
 def rows_of(df):
     from tests.helpers import rows
     return rows(df)
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, data_dir, tmp_path):
+    from tests.helpers import rows
+    source = f"{data_dir}/sf0.01"
+    shuffled = str(tmp_path / "shuffled")
+    for name in ["wiki_records", "catalog_movies", "movie_ratings"]:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        df.orderBy(F.rand(seed=3)).repartition(5).write.parquet(f"{shuffled}/{name}.parquet")
+    for job in (wiki.clean_wiki_movies, movies.build_movies, ratings.rating_count_pivot, wiki.dedupe_wiki_by_imdb):
+        assert rows(job(spark, shuffled)) == rows(job(spark, source)), job.__name__

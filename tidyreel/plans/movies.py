@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel import config
-from tidyreel.operators import clean, profile
+from tidyreel.operators import clean, profile, records
 from tidyreel.plans import catalog as catalog_plan
 from tidyreel.plans import ratings as ratings_plan
 from tidyreel.plans import wiki as wiki_plan
@@ -248,14 +248,14 @@ def movies_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 def row_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Encyclopedia record counts after each cleaning stage."""
     raw = read_wiki_records(spark, folder)
-    parsed = wiki_plan.records.parse_records(raw)
+    parsed = records.parse_records(raw)
     film = F.col("valid")
     for k in config.SERIES_KEYS:
-        film = film & ~wiki_plan.records.has_key(F.col("rec"), k)
+        film = film & ~records.has_key(F.col("rec"), k)
     has_dir = F.lit(False)
     for k in config.DIRECTOR_KEYS:
-        has_dir = has_dir | wiki_plan.records.has_key(F.col("rec"), k)
-    film = film & has_dir & wiki_plan.records.has_key(F.col("rec"), config.LINK_KEY)
+        has_dir = has_dir | records.has_key(F.col("rec"), k)
+    film = film & has_dir & records.has_key(F.col("rec"), config.LINK_KEY)
     first = parsed.agg(F.count(F.lit(1)).alias("raw"), F.count_if("valid").alias("valid"),
                        F.count_if(F.coalesce(film, F.lit(False))).alias("films")).collect()[0]
     dedup = wiki_plan.dedupe_wiki_by_imdb(spark, folder).count()

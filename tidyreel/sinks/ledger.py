@@ -127,19 +127,30 @@ class IncrementalCounts:
         self.counted = counted
         self.schema = f"{key_schema}, n bigint"
         self.ledger = CommitLedger(spark, f"{self.root}/ledger")
+        self._entries: list | None = None
 
     def _snapshot(self, seq: int) -> str:
         return f"{self.root}/state/v={seq}"
 
+    def entries(self) -> list:
+        """Committed batches; read from the ledger once, then kept current by :meth:`apply`."""
+        if self._entries is None:
+            self._entries = self.ledger.entries()
+        return self._entries
+
     def read(self) -> DataFrame:
-        entries = self.ledger.entries()
+        entries = self.entries()
         if not entries:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(self._snapshot(entries[-1]["seq"]))
 
     def apply(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge a batch's counts; returns False when it was applied before."""
-        entries = self.ledger.entries()
+        """Merge a batch's counts; returns False when it was applied before.
+
+        One writer per state folder is assumed; a new instance rereads the
+        ledger, so a restarted process picks up where the last commit left.
+        """
+        entries = self.entries()
         if batch_id in {e["entry_id"] for e in entries}:
             return False
         start = time.time()
@@ -151,4 +162,5 @@ class IncrementalCounts:
         merged.write.mode("overwrite").parquet(self._snapshot(seq))
         rows = self.spark.read.parquet(self._snapshot(seq)).count()
         self.ledger.record(batch_id, seq, rows, time.time() - start)
+        self._entries = [*entries, {"entry_id": batch_id, "seq": seq, "rows": rows}]
         return True
