@@ -147,7 +147,7 @@ def approx_popularity_quantiles(spark: SparkSession, folder: str, accuracy: int
     return sketch.select(F.inline(rows))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as DuckDB SQL
 # DuckDB statements over views named after the input tables.
 
 _DECIMAL = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"

@@ -230,7 +230,7 @@ def approx_top_movies(spark: SparkSession, folder: str, k: int = 20) -> DataFram
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "movieId", "n")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as DuckDB SQL
 # DuckDB statements over views named after the input tables. Each states
 # what its job returns; the tests compare the two.
 

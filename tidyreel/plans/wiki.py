@@ -369,7 +369,7 @@ def record_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     return kv.groupBy("key", "value_type").agg(F.count(F.lit(1)).alias("n"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as DuckDB SQL
 # DuckDB statements over a view named wiki_records. Money parsing needs
 # regex lookahead, which DuckDB lacks, so only the other jobs have one.
 
