@@ -153,8 +153,13 @@ def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(F.explode(F.array(*[F.col(n) for n in RECONCILED_FIELDS])).alias("r")).select("r.*")
 
 
-def source_pair_density(spark: SparkSession, folder: str) -> DataFrame:
-    """2-D bin counts comparing the two sources' runtime, budget, revenue and year."""
+def source_pair_density(spark: SparkSession, folder: str, box_office_cap: float | None = None) -> DataFrame:
+    """2-D bin counts comparing the two sources' runtime, budget, revenue and year.
+
+    With ``box_office_cap``, the revenue measure only counts pairs whose
+    encyclopedia box office is below the cap (a closer look that leaves out
+    the few very large values).
+    """
     pairs = _pairs(spark, folder)
 
     def z(c: str) -> Column:
@@ -165,7 +170,9 @@ def source_pair_density(spark: SparkSession, folder: str) -> DataFrame:
         "budget": (z("budget_wiki"), z("budget_kaggle"), 1e7),
         "revenue": (z("box_office"), z("revenue"), 1e7),
     }
-    density = profile.pair_density(pairs, measures)
+    density = profile.pair_density(pairs, {k: v for k, v in measures.items() if k != "revenue"})
+    capped = pairs if box_office_cap is None else pairs.where(F.col("box_office") < box_office_cap)
+    density = density.unionByName(profile.pair_density(capped, {"revenue": measures["revenue"]}))
     years = pairs.where(F.col("release_date_wiki").isNotNull() & F.col("release_date_kaggle").isNotNull())
     year_density = profile.pair_density(years, {"release_year": (
         F.year("release_date_wiki").cast("double"), F.year("release_date_kaggle").cast("double"), 1.0)})

@@ -131,12 +131,20 @@ def repeated_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's most recent rating of each film (highest rating on a tie)."""
+    """Each user's most recent rating of each film (highest rating on a tie).
+
+    Two combining hash aggregates: the highest rating per (user, film,
+    time), then per (user, film) the rating at the latest of those now
+    unique times. This avoids the sort-based aggregate a struct maximum
+    would need.
+    """
     r = read_ratings(spark, folder).dropna(subset=RATING_COLUMNS)
-    latest = r.groupBy("userId", "movieId").agg(
-        F.max(F.struct("timestamp", "rating")).alias("last"), F.count(F.lit(1)).alias("n_ratings"))
-    return latest.select("userId", "movieId", F.col("last.rating").alias("rating"),
-                         F.col("last.timestamp").alias("timestamp"), "n_ratings")
+    per_time = r.groupBy("userId", "movieId", "timestamp").agg(
+        F.max("rating").alias("rating"), F.count(F.lit(1)).alias("copies"))
+    latest = per_time.groupBy("userId", "movieId").agg(
+        F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp"),
+        F.sum("copies").cast("bigint").alias("n_ratings"))
+    return latest.select("userId", "movieId", "rating", "timestamp", "n_ratings")
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
