@@ -551,3 +551,24 @@ SELECT count(*)::BIGINT AS non_null,
        count_if(regexp_matches(t, '({_D}+){_WS}*(?:ho?u?r?s?{_WS}*({_D}*)|(m))'))::BIGINT AS parsed
 FROM t WHERE t IS NOT NULL
 """
+
+_MERGED_KEYS = sorted({k for c, a in config.KEY_ALIASES.items() for k in [c, *a]})
+
+SPARSE_COLUMN_REPORT_SQL = "WITH " + _FIRSTS + """,
+total AS (SELECT count(*) AS n FROM firsts),
+plain AS (SELECT e.key AS column_name, count_if(e.type <> 'NULL') AS filled
+          FROM firsts f, json_each(f.record) e
+          WHERE e.key NOT IN (""" + ", ".join("'" + k + "'" for k in _MERGED_KEYS + config.ALT_TITLE_KEYS) + """)
+          GROUP BY e.key),
+canon AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if(v IS NOT NULL AND json_type(v) <> 'NULL') AS filled, "
+    f"count_if(v IS NOT NULL) AS present FROM (SELECT {_merged_sql(c)} AS v FROM firsts)"
+    for c in config.KEY_ALIASES) + """),
+report AS (
+  SELECT column_name, n AS rows, n - filled AS null_count FROM plain, total
+  UNION ALL SELECT column_name, n, n - filled FROM canon, total WHERE present > 0
+  UNION ALL SELECT 'imdb_id', n, (SELECT count(*) FROM firsts WHERE imdb_id IS NULL) FROM total
+  UNION ALL SELECT 'alt_titles', n, (SELECT count(*) FROM firsts WHERE NOT list_has_any(json_keys(record), ["""
+SPARSE_COLUMN_REPORT_SQL += ", ".join("'" + k + "'" for k in config.ALT_TITLE_KEYS) + """])) FROM total)
+SELECT column_name, rows::BIGINT AS rows, null_count::BIGINT AS null_count, null_count < 0.9 * rows AS kept FROM report
+"""
