@@ -8,7 +8,7 @@ and :func:`scan_catalog_csv`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,8 @@ def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False)
     A JSON-array file is read whole (one task per file, so scale comes from
     many files) and exploded with each element's position. With
     ``json_lines`` every line is one record and the file stays splittable;
-    ``src_pos`` then orders lines within the file but need not be dense.
+    ``src_pos`` then orders lines within the file but need not be dense
+    (it assumes fewer than 2^26 lines per split).
     A file that is not a valid JSON array yields one record holding the whole
     text, which the record parser marks invalid.
     """
@@ -62,10 +63,12 @@ def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False)
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("record"))
-        return lines.select(
-            "src_file",
-            (F.col("block") * F.lit(1 << 20) + F.col("row") % F.lit(1 << 20)).alias("src_pos"),
-            "record")
+        # Lines are numbered within their file split (a group no larger than
+        # one split), then placed after the split's byte offset.
+        split = Window.partitionBy("src_file", "block").orderBy("row")
+        numbered = lines.withColumn("n", F.row_number().over(split) - 1)
+        return numbered.select("src_file", (F.col("block") * F.lit(1 << 26) + F.col("n")).alias("src_pos"),
+                               "record")
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("value").alias("text"))
