@@ -88,3 +88,19 @@ def test_incremental_counts_equal_full_recount(spark, scratch, data_dir):
     full = (ratings.dropna(subset=["movieId", "rating"]).groupBy("movieId", "rating")
             .agg(F.count("userId").alias("n")))
     assert rows(counts.read()) == rows(full)
+
+
+def test_validation_jobs_write_both_outputs(spark, data_dir):
+    import glob
+    from tidyreel.plans import catalog, ratings
+    from tidyreel.session import shared_dir
+    folder = f"{data_dir}/sf0.01"
+    bad = ratings.validate_ratings(spark, folder)
+    root = bad.inputFiles()[0].split("/quarantine/")[0].replace("file:", "")
+    valid = spark.read.parquet(f"{root}/valid")
+    assert valid.count() + bad.count() == spark.read.parquet(f"{folder}/movie_ratings.parquet").count()
+    quarantined = catalog.validate_catalog_rows(spark, folder)
+    croot = quarantined.inputFiles()[0].split("/quarantine/")[0].replace("file:", "")
+    total = spark.read.parquet(f"{croot}/clean").count() + spark.read.parquet(f"{croot}/quarantine").count()
+    assert total == spark.read.parquet(f"{folder}/catalog_movies.parquet").count()
+    assert shared_dir(spark) and glob.glob(f"{croot}/quarantine/*.parquet")

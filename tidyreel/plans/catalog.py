@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidyreel import config
 from tidyreel.functions import text as tx
 from tidyreel.operators import clean, profile
+from tidyreel.session import fresh_dir
 from tidyreel.sources.tables import read_catalog
 
 ADULT_VALUES = ["True", "False"]
@@ -85,9 +86,14 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog rows that cannot be typed, with the first rule each breaks."""
-    _, bad = split_catalog(read_catalog(spark, folder))
-    return bad.select("id", "reason")
+    """Catalog rows that cannot be typed, with the first rule each breaks.
+
+    Clean and quarantined rows (all columns plus ``reason``) are written to
+    separate outputs in a new folder; the quarantine is returned read back.
+    """
+    root = fresh_dir(spark, "catalog-validation")
+    write_catalog_split(read_catalog(spark, folder), f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("id", "reason")
 
 
 def catalog_null_profile(spark: SparkSession, folder: str) -> DataFrame:

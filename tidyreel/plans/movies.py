@@ -87,7 +87,8 @@ def add_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return joined_pairs(wiki_plan.clean_wiki_movies(spark, folder), catalog_plan.clean_catalog(spark, folder))
+    return joined_pairs(wiki_plan.wiki_movies(read_wiki_records(spark, folder)),
+                        catalog_plan.typed_catalog(read_catalog(spark, folder)))
 
 
 # ---------------------------------------------------------------- jobs
@@ -212,7 +213,8 @@ def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct imdb ids found only in one source or in both."""
-    w = wiki_plan.clean_wiki_movies(spark, folder).select("imdb_id").where(F.col("imdb_id").isNotNull()).distinct()
+    w = (wiki_plan.wiki_movies(read_wiki_records(spark, folder)).select("imdb_id")
+         .where(F.col("imdb_id").isNotNull()).distinct())
     c = (catalog_plan.clean_catalog(spark, folder).select("imdb_id")
          .where(F.col("imdb_id").isNotNull()).distinct())
     both = (w.withColumn("in_wiki", F.lit(True))

@@ -17,6 +17,7 @@ from tidyreel import config
 from tidyreel.functions import text as tx
 from tidyreel.operators import profile, reshape
 from tidyreel.plans import catalog as catalog_plan
+from tidyreel.session import fresh_dir
 from tidyreel.sources.tables import read_catalog, read_ratings
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
@@ -94,9 +95,14 @@ def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating rows with a missing key, an off-scale rating or an implausible time."""
-    _, bad = split_ratings(read_ratings(spark, folder))
-    return bad
+    """Rating rows with a missing key, an off-scale rating or an implausible time.
+
+    Valid and quarantined rows are written to separate outputs in a new
+    folder; the quarantine is returned read back.
+    """
+    root = fresh_dir(spark, "ratings-validation")
+    write_ratings_split(read_ratings(spark, folder), f"{root}/valid", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def rating_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from tidyreel import config
 from tidyreel.functions import json_values as jv
 from tidyreel.functions import text as tx
 from tidyreel.operators import clean, normalize, records
+from tidyreel.session import fresh_dir
 from tidyreel.sources.tables import read_wiki_records
 
 ORDER = ["src_file", "src_pos"]
@@ -141,14 +142,30 @@ def wiki_movies(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def write_quarantine(raw: DataFrame, path: str) -> None:
+    """Write the records that are not valid JSON objects, with their position."""
+    records.invalid_records(raw).select(*ORDER, "record").write.mode("overwrite").parquet(path)
+
+
 def clean_wiki_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, deduplicated encyclopedia films, one row per imdb id."""
-    return wiki_movies(read_wiki_records(spark, folder))
+    """Typed, deduplicated encyclopedia films, one row per imdb id.
+
+    Malformed records are first written aside to a new quarantine folder
+    under the shared folder.
+    """
+    raw = read_wiki_records(spark, folder)
+    write_quarantine(raw, fresh_dir(spark, "wiki-quarantine"))
+    return wiki_movies(raw)
 
 
 def parse_wiki_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Per raw record: is it a JSON object, and how many keys it has."""
-    parsed = records.parse_records(read_wiki_records(spark, folder))
+    """Per raw record: is it a JSON object, and how many keys it has.
+
+    The invalid records are also written aside with their position.
+    """
+    raw = read_wiki_records(spark, folder)
+    write_quarantine(raw, fresh_dir(spark, "wiki-quarantine"))
+    parsed = records.parse_records(raw)
     return parsed.select(*ORDER, "valid", records.key_count(F.col("rec")).alias("key_count"))
 
 
