@@ -79,10 +79,16 @@ def movies_from(wiki_raw: DataFrame, catalog_raw: DataFrame) -> DataFrame:
     return shape_movies(pairs)
 
 
-def add_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Left-join one count column per half-star value; no match gives 0."""
-    counts = ratings_plan.rating_pivot(ratings, fill=0)
-    joined = movies.join(counts, movies["kaggle_id"] == counts["movieId"], "left").drop("movieId")
+def add_rating_counts(movies: DataFrame, ratings: DataFrame, movie_key: str = "kaggle_id",
+                      rating_key: str = "movieId") -> DataFrame:
+    """Left-join one count column per half-star value; no match gives 0.
+
+    ``movie_key`` of the movies and ``rating_key`` of the ratings must name
+    the same kind of id (by default the catalog id on both sides).
+    """
+    counts = ratings_plan.rating_pivot(ratings.withColumnRenamed(rating_key, "movieId"), fill=0)
+    counts = counts.withColumnRenamed("movieId", "_rated_id")
+    joined = movies.join(counts, movies[movie_key] == counts["_rated_id"], "left").drop("_rated_id")
     return joined.fillna(0, subset=config.RATING_COLUMNS)
 
 
