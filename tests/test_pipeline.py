@@ -207,3 +207,28 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_dir, tmp_path):
         df.orderBy(F.rand(seed=3)).repartition(5).write.parquet(f"{shuffled}/{name}.parquet")
     for job in (wiki.clean_wiki_movies, movies.build_movies, ratings.rating_count_pivot, wiki.dedupe_wiki_by_imdb):
         assert rows(job(spark, shuffled)) == rows(job(spark, source)), job.__name__
+
+
+def test_wiki_money_by_year_brute_force(spark, data_dir):
+    import statistics
+    folder = f"{data_dir}/sf0.01"
+    films = [r for r in wiki.clean_wiki_movies(spark, folder).collect() if r["release_date"] is not None]
+    expected = {}
+    for r in films:
+        expected.setdefault(r["release_date"].year, []).append(r["box_office"])
+    got = {r["year"]: r for r in wiki.wiki_money_by_year(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for year, values in expected.items():
+        known = [v for v in values if v is not None and v > 0]
+        r = got[year]
+        assert (r["n_movies"], r["n_with_box_office"]) == (len(values), len(known))
+        assert r["total_box_office"] == (pytest.approx(sum(known)) if known else None)
+        assert r["median_box_office"] == (pytest.approx(statistics.median(known)) if known else None)
+
+
+def test_genre_names_both_quote_styles(spark):
+    from tidyreel.plans.catalog import listed_names
+    df = spark.createDataFrame([("[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': \"Children's\"}]",), ("[]",), (None,)],
+                               "genres string")
+    got = [sorted(r[0]) if r[0] is not None else None for r in df.select(listed_names("genres")).collect()]
+    assert got == [["Children's", "Drama"], [], None]

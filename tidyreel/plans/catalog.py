@@ -143,6 +143,24 @@ def catalog_missing_text(spark: SparkSession, folder: str) -> DataFrame:
     return cells.select("id", "c.field", "c.state").where(F.col("state").isNotNull())
 
 
+def listed_names(text_col: str) -> Column:
+    """Names in a list-of-dict text such as ``[{'id': 1, 'name': 'Drama'}]``.
+
+    A name is quoted with single quotes, or with double quotes when it holds
+    an apostrophe.
+    """
+    single = F.regexp_extract_all(F.col(text_col), F.lit("'name': '([^']*)'"), 1)
+    double = F.regexp_extract_all(F.col(text_col), F.lit("'name': \"([^\"]*)\""), 1)
+    return F.array_union(single, double)
+
+
+def catalog_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Films per genre name in the clean catalog, each catalog id counted once."""
+    typed = clean_catalog(spark, folder).select("id", listed_names("genres").alias("names"))
+    pairs = typed.select("id", F.explode("names").alias("genre")).distinct()
+    return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"))
+
+
 def approx_popularity_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Deciles of popularity over the clean catalog, from a mergeable sketch."""
     typed = clean_catalog(spark, folder)
@@ -212,3 +230,11 @@ CATALOG_MISSING_TEXT_SQL = " UNION ALL ".join(
     f"SELECT id, '{f}' AS field, CASE WHEN {f} IS NULL THEN 'null' ELSE 'blank' END AS state "
     f"FROM catalog_movies WHERE {f} IS NULL OR regexp_full_match({f}, '{_WS}*')"
     for f in ["title", "overview", "tagline"])
+
+CATALOG_GENRE_COUNTS_SQL = """
+WITH c AS (SELECT CAST(id AS BIGINT) AS id, genres FROM catalog_movies WHERE adult = 'False'),
+g AS (SELECT DISTINCT id, unnest(list_distinct(list_concat(
+        regexp_extract_all(genres, '''name'': ''([^'']*)''', 1),
+        regexp_extract_all(genres, '''name'': "([^"]*)"', 1)))) AS genre FROM c)
+SELECT genre, count(*)::BIGINT AS n_movies FROM g GROUP BY genre
+"""

@@ -158,6 +158,21 @@ def clean_wiki_movies(spark: SparkSession, folder: str) -> DataFrame:
     return wiki_movies(raw)
 
 
+def wiki_money_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release year of the deduplicated encyclopedia films: films, films
+    with a known box office, and its total and median.
+
+    The counterpart of the catalog-side revenue per year, to show where the
+    two sources diverge. The median is exact per year (a year's films are a
+    bounded group).
+    """
+    films = wiki_movies(read_wiki_records(spark, folder)).where(F.col("release_date").isNotNull())
+    known = F.when(F.col("box_office") > 0, F.col("box_office"))
+    return films.groupBy(F.year("release_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_movies"), F.count(known).alias("n_with_box_office"),
+        F.sum(known).alias("total_box_office"), F.percentile(known, 0.5).alias("median_box_office"))
+
+
 def parse_wiki_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw record: is it a JSON object, and how many keys it has.
 
