@@ -73,3 +73,9 @@ def test_hot_key_dedup_combines_before_shuffle(spark):
     assert "partial_min_by" in plan[exchange_at:]
     got = {r["k"]: r["pos"] for r in first.collect()}
     assert got[None] == 1 and len(got) == 1 + 20000 // 3 + 1
+
+
+def test_ratings_csv_round_trip(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,11,4.5,1425941529\n,12,,\n")
+    got = [tuple(r) for r in tables.scan_ratings_csv(spark, str(tmp_path / "ratings.csv")).collect()]
+    assert got == [(1, 11, 4.5, 1425941529), (None, 12, None, None)]

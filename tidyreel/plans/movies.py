@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel import config
-from tidyreel.operators import clean, profile, records
+from tidyreel.operators import clean, profile, records, reshape
 from tidyreel.plans import catalog as catalog_plan
 from tidyreel.plans import ratings as ratings_plan
 from tidyreel.plans import wiki as wiki_plan
@@ -88,8 +88,7 @@ def add_rating_counts(movies: DataFrame, ratings: DataFrame, movie_key: str = "k
     """
     counts = ratings_plan.rating_pivot(ratings.withColumnRenamed(rating_key, "movieId"), fill=0)
     counts = counts.withColumnRenamed("movieId", "_rated_id")
-    joined = movies.join(counts, movies[movie_key] == counts["_rated_id"], "left").drop("_rated_id")
-    return joined.fillna(0, subset=config.RATING_COLUMNS)
+    return reshape.left_join_counts(movies, counts, movies[movie_key], "_rated_id", config.RATING_COLUMNS)
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
