@@ -118,3 +118,8 @@ def load_ratings_restartable(spark: SparkSession, folder: str) -> DataFrame:
     """All rating rows loaded chunk by chunk; the table read back."""
     load, _ = load_ratings(spark, table_path(folder, config.RATINGS_TABLE), fresh_dir(spark, "ratings-load"))
     return load.read()
+
+
+# ---------------------------------------------------------------- results as DuckDB SQL
+
+LOAD_RATINGS_RESTARTABLE_SQL = "SELECT userId, movieId, rating, timestamp FROM movie_ratings"

@@ -604,3 +604,8 @@ report AS (
 SPARSE_COLUMN_REPORT_SQL += ", ".join("'" + k + "'" for k in config.ALT_TITLE_KEYS) + """])) FROM total)
 SELECT column_name, rows::BIGINT AS rows, null_count::BIGINT AS null_count, null_count < 0.9 * rows AS kept FROM report
 """
+
+QUARANTINED_WIKI_RECORDS_SQL = """
+SELECT src_file, src_pos, record FROM wiki_records
+WHERE NOT coalesce(CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT', false)
+"""
