@@ -105,6 +105,11 @@ def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def ratings_at_value(spark: SparkSession, folder: str, value: float = 1.5) -> DataFrame:
+    """Every rating row with the given star value, for a spot check (pushed to the scan)."""
+    return read_ratings(spark, folder).where(F.col("rating") == F.lit(value))
+
+
 def rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per film and rating value."""
     return counts_per_movie_rating(read_ratings(spark, folder))
@@ -347,3 +352,5 @@ SELECT (row_number() OVER (ORDER BY n DESC, movieId))::INT AS rank, movieId, n F
   SELECT movieId, count(*)::BIGINT AS n FROM movie_ratings WHERE movieId IS NOT NULL GROUP BY movieId)
 ORDER BY rank LIMIT 20
 """
+
+RATINGS_AT_VALUE_SQL = "SELECT userId, movieId, rating, timestamp FROM movie_ratings WHERE rating = 1.5"
