@@ -104,3 +104,15 @@ def test_validation_jobs_write_both_outputs(spark, data_dir):
     total = spark.read.parquet(f"{croot}/clean").count() + spark.read.parquet(f"{croot}/quarantine").count()
     assert total == spark.read.parquet(f"{folder}/catalog_movies.parquet").count()
     assert shared_dir(spark) and glob.glob(f"{croot}/quarantine/*.parquet")
+
+
+def test_restartable_ratings_load_reports_rows(spark, scratch, data_dir):
+    from tidyreel.plans import loads
+    src, files = _ratings_files(spark, scratch, data_dir, parts=3)
+    target = f"{scratch}/target"
+    loads.load_ratings(spark, src, target, max_chunks=1)
+    load, report = loads.load_ratings(spark, src, target)
+    total = spark.read.parquet(src).count()
+    assert report.rows_loaded == total and load.read().count() == total
+    audit = [r["rows_loaded"] for r in spark.read.parquet(f"{target}/load_audit").orderBy("rows_loaded").collect()]
+    assert audit[-1] == total and len(audit) == 2

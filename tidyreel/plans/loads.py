@@ -107,10 +107,16 @@ def replace_movies_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, source_path: str, target_root: str, files_per_chunk: int = 1,
                  max_chunks: int | None = None) -> tuple[ChunkedLoad, LoadReport]:
-    """Append the ratings files to ``target_root/ratings`` in restartable chunks."""
+    """Append the ratings files to ``target_root/ratings`` in restartable chunks.
+
+    Rows and seconds per chunk are kept in the chunk ledger; each call also
+    appends an audit row (rows the table holds, seconds of this call) to
+    ``target_root/load_audit``.
+    """
     files = spark.read.schema(RATINGS_SCHEMA).parquet(source_path).inputFiles()
     load = ChunkedLoad(spark, f"{target_root}/{RATINGS}", f"{target_root}/{RATINGS}_ledger", RATINGS_SCHEMA)
     report = load.run(files, files_per_chunk=files_per_chunk, max_chunks=max_chunks)
+    record_audit(TableStore(spark, target_root), [report], run_id="chunked")
     return load, report
 
 
