@@ -34,9 +34,10 @@ def build_session(master: str | None = None, app_name: str = "tidyreel",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach. Only
-    in local mode, when it is unset, a fresh local folder is made and
-    registered as the checkpoint folder.
+    On a cluster this must be set to storage every executor can reach; it is
+    also registered as the context's checkpoint folder when the context has
+    none. Only in local mode, when it is unset, a fresh local folder is made
+    and registered instead.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -44,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
