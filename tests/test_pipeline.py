@@ -232,3 +232,23 @@ def test_genre_names_both_quote_styles(spark):
                                "genres string")
     got = [sorted(r[0]) if r[0] is not None else None for r in df.select(listed_names("genres")).collect()]
     assert got == [["Children's", "Drama"], [], None]
+
+
+def test_rating_quantile_ranks_within_one_percent(spark, data_dir):
+    from bisect import bisect_left, bisect_right
+    folder = f"{data_dir}/sf0.01"
+    values = {}
+    for r in (spark.read.parquet(f"{folder}/movie_ratings.parquet")
+              .where("movieId is not null and rating is not null").select("movieId", "rating").collect()):
+        values.setdefault(r["movieId"], []).append(r["rating"])
+    got = ratings.approx_rating_quantiles(spark, folder).collect()
+    assert {r["movieId"] for r in got} == {m for m, v in values.items() if len(v) >= 100}
+    for r in got:
+        xs = sorted(values[r["movieId"]])
+        n = len(xs)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"])):
+            lo, hi = bisect_left(xs, v), bisect_right(xs, v) - 1
+            assert lo <= hi, "estimate must be a value present for the film"
+            target = q * n
+            assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n

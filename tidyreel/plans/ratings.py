@@ -226,8 +226,13 @@ def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.02,
 
 
 def approx_rating_quantiles(spark: SparkSession, folder: str, min_n: int = 100,
-                            accuracy: int = 10000) -> DataFrame:
-    """Median and 90th percentile rating of each widely rated film, by sketch."""
+                            accuracy: int = 1000) -> DataFrame:
+    """Median and 90th percentile rating of each widely rated film, by sketch.
+
+    Each film keeps a mergeable quantile sketch of at most about
+    ``accuracy`` entries; its rank error, 1/accuracy of the film's count, is
+    well inside the 1% allowed.
+    """
     r = read_ratings(spark, folder).where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
     agg = r.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"),
                                    F.percentile_approx("rating", [0.5, 0.9], accuracy).alias("q"))
