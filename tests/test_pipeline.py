@@ -252,3 +252,17 @@ def test_rating_quantile_ranks_within_one_percent(spark, data_dir):
             assert lo <= hi, "estimate must be a value present for the film"
             target = q * n
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
+
+
+def test_popularity_deciles_within_one_percent(spark, data_dir):
+    from bisect import bisect_left, bisect_right
+    folder = f"{data_dir}/sf0.01"
+    xs = sorted(r[0] for r in catalog.clean_catalog(spark, folder).select("popularity").collect() if r[0] is not None)
+    n = len(xs)
+    got = catalog.approx_popularity_quantiles(spark, folder).orderBy("q").collect()
+    assert [r["q"] for r in got] == [round(0.1 * i, 1) for i in range(1, 10)]
+    for r in got:
+        lo, hi = bisect_left(xs, r["value"]), bisect_right(xs, r["value"]) - 1
+        assert lo <= hi
+        target = r["q"] * n
+        assert (lo <= target <= hi) or min(abs(lo - target), abs(hi - target)) <= 0.01 * n
