@@ -266,3 +266,18 @@ def test_popularity_deciles_within_one_percent(spark, data_dir):
         assert lo <= hi
         target = r["q"] * n
         assert (lo <= target <= hi) or min(abs(lo - target), abs(hi - target)) <= 0.01 * n
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    from tests.helpers import rows
+    folder = f"{data_dir}/sf0.01"
+    jobs = (ratings.validate_ratings, ratings.ratings_by_year, ratings.user_activity_summary, ratings.clean_ratings)
+    before = [rows(job(spark, folder).select([F.col(c).cast("string") for c in job(spark, folder).columns]))
+              for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [rows(job(spark, folder).select([F.col(c).cast("string") for c in job(spark, folder).columns]))
+                 for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after

@@ -10,6 +10,9 @@ on tables with one row per film.
 
 from __future__ import annotations
 
+import calendar
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,8 @@ def typed_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def _epoch(day: str) -> Column:
-    return F.unix_timestamp(F.lit(f"{day} 00:00:00"), "yyyy-MM-dd HH:mm:ss")
+    """Epoch seconds of a UTC midnight, fixed here so the session time zone plays no part."""
+    return F.lit(calendar.timegm(datetime.date.fromisoformat(day).timetuple()))
 
 
 def rating_rule() -> Column:
