@@ -10,7 +10,7 @@ from tidyreel import config
 from tidyreel.plans import catalog, movies, ratings, wiki
 from tidyreel.sources.tables import CATALOG_SCHEMA, RATINGS_SCHEMA, WIKI_SCHEMA
 
-# Invented film records, in file order, each exercising one pipeline rule.
+# Film records made up for the test, in file order, each exercising one pipeline rule.
 WIKI = [
     {"imdb_link": "https://imdb.example/title/tt0000001/", "Directed by": "A", "title": "One",
      "Running time": "1 hour 35 minutes", "Budget": "$10–$12 million", "Box office": "$21.5 million",
@@ -45,7 +45,7 @@ CATALOG = [
     catalog_row("8", "tt0000008", "90.0", "5", "6.0", adult="True"),
     catalog_row("9", "tt0000009", "0.0", "0", "0.0"),
     catalog_row("10", None, "80.0", "1000", "2000.0"),
-    # A shifted export row: junk in adult and budget; removed before any conversion.
+    # A made-up shifted export row: junk in adult and budget; removed before any conversion.
     catalog_row("1976-04-07", None, None, "/path/file.jpg", None, adult=" - Written by someone"),
 ]
 

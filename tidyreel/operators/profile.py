@@ -119,6 +119,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     frame = frame.select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
                          F.when(F.col("bin") == bins, F.lit(hi))
                          .otherwise(F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"))
+    # ``counts`` has at most ``bins`` rows, so broadcasting it is bounded.
     return (frame.join(F.broadcast(counts), "bin", "left")
             .select("bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
