@@ -38,18 +38,17 @@ def run_etl(spark: SparkSession, folder: str, store: TableStore, run_id: str = "
     """Extract, clean, reconcile and reload the movies and ratings tables.
 
     Order of work: read the three inputs with declared schemas; evaluate
-    every strict catalog conversion; set aside malformed encyclopedia
-    records; build the movies rows and stage both tables in full. Only then
-    are the old rows replaced, movies first, then ratings (raw rows,
-    unchanged), and one audit row is written per table. Returns the movies
-    table read back.
+    every strict catalog conversion; build the movies rows and stage both
+    tables in full. Only then are the old rows replaced, movies first, then
+    ratings (raw rows, unchanged). The malformed encyclopedia records are
+    written to a quarantine table beside them, and one audit row is written
+    per loaded table. Returns the movies table read back.
     """
     wiki_raw = read_wiki_records(spark, folder)
     catalog_raw = read_catalog(spark, folder)
     ratings_raw = read_ratings(spark, folder)
 
     catalog_plan.validate_typed(catalog_plan.typed_catalog(catalog_raw))
-    store.replace(QUARANTINE, records.invalid_records(wiki_raw).select("src_file", "src_pos", "record"))
 
     movies_rows = movies_plan.movies_from(wiki_raw, catalog_raw)
     staged_movies = store.stage(movies_rows, MOVIES)
@@ -59,6 +58,9 @@ def run_etl(spark: SparkSession, folder: str, store: TableStore, run_id: str = "
         remove_own_folder(spark, staged_movies)
         raise
     reports = [store.publish(MOVIES, staged_movies), store.publish(RATINGS, staged_ratings)]
+    # The malformed records of the inputs just loaded, written beside the tables.
+    (records.invalid_records(wiki_raw).select("src_file", "src_pos", "record")
+     .write.mode("overwrite").parquet(store.path(QUARANTINE)))
     record_audit(store, reports, run_id)
     return store.read(MOVIES)
 
