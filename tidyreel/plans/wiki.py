@@ -498,6 +498,10 @@ def _flat_sql(v: str) -> str:
             f"CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') ELSE x::VARCHAR END), ' ') END")
 
 
+def _path_value(key: str) -> str:
+    return f"json_extract(record, {_path(key)})"
+
+
 def _merged_sql(canonical: str) -> str:
     keys = [*config.KEY_ALIASES.get(canonical, []), canonical]
     parts = [f"json_extract(record, {_path(k)})" for k in keys]
@@ -609,3 +613,88 @@ QUARANTINED_WIKI_RECORDS_SQL = """
 SELECT src_file, src_pos, record FROM wiki_records
 WHERE NOT coalesce(CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT', false)
 """
+
+# Money in DuckDB. Its regex engine has no lookahead, so the second money
+# form's "not followed by a space and million/billion" is settled per '$'
+# position: take the form's greedy match; when a space and million/billion
+# follow it, one group fewer is the match if there were at least two groups.
+_F1 = f"[$]{_WS}*{_D}+[.]?{_D}*{_WS}*[mb]illi?on"
+_F2 = f"[$]{_WS}*{_D}{{1,3}}(?:[.,]{_D}{{3}})+"
+_F2_HEAD = f"[$]{_WS}*{_D}{{1,3}}"
+_DEC = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_DOLLARS = "list_filter(range(1, length(mt) + 1), lambda i: substr(mt, i, 1) = '$')"
+
+
+def _form_two_at(s: str) -> str:
+    full = f"regexp_extract({s}, '^{_F2}', 0, 'i')"
+    return (f"CASE WHEN regexp_matches({s}, '^{_F2}', 'i') THEN "
+            f"CASE WHEN NOT regexp_matches({s}, '^{_F2}{_WS}[mb]illion', 'i') THEN {full} "
+            f"WHEN length({full}) - length(regexp_extract({s}, '^{_F2_HEAD}', 0, 'i')) >= 8 "
+            f"THEN left({full}, length({full}) - 4) END END")
+
+
+def _money_token_sql() -> str:
+    """Leftmost money token of column ``mt``."""
+    s = "substr(mt, p)"
+    at = (f"CASE WHEN regexp_matches({s}, '^{_F1}', 'i') THEN regexp_extract({s}, '^{_F1}', 0, 'i') "
+          f"ELSE {_form_two_at(s)} END")
+    return f"list_filter(list_transform({_DOLLARS}, lambda p: {at}), lambda x: x IS NOT NULL)[1]"
+
+
+def _has_form_two_sql() -> str:
+    return f"len(list_filter({_DOLLARS}, lambda p: ({_form_two_at('substr(mt, p)')}) IS NOT NULL)) > 0"
+
+
+def _money_value_sql(tok: str) -> str:
+    def num(x: str) -> str:
+        return f"CASE WHEN regexp_full_match({x}, '{_DEC}') THEN CAST({x} AS DOUBLE) END"
+    scaled = f"regexp_replace({tok}, '[$\\s\\pZ\\x{{0085}}\\x{{000B}} a-zA-Z]', '', 'g')"
+    plain = f"regexp_replace({tok}, '[$,\\s\\pZ\\x{{0085}}\\x{{000B}}]', '', 'g')"
+    return (f"CASE WHEN {tok} IS NULL THEN NULL "
+            f"WHEN regexp_matches({tok}, '^[$]{_WS}*{_D}+[.]?{_D}*{_WS}*milli?on', 'i') THEN {num(scaled)} * 1e6 "
+            f"WHEN regexp_matches({tok}, '^[$]{_WS}*{_D}+[.]?{_D}*{_WS}*billi?on', 'i') THEN {num(scaled)} * 1e9 "
+            f"ELSE {num(plain)} END")
+
+
+def _budget_text_sql(t: str) -> str:
+    """Range collapse (first '$' to the last dash on its line not followed by
+    a lowercase letter, replaced by '$'), then citation marks removed."""
+    dashes = (f"list_filter(range(strpos({t}, '$') + 1, length({t}) + 1), lambda i: "
+              f"substr({t}, i, 1) IN ('-', '–', '—') AND NOT regexp_matches(substr({t}, i + 1, 1), '^[a-z]$') "
+              f"AND strpos(substr({t}, strpos({t}, '$'), i - strpos({t}, '$')), chr(10)) = 0)")
+    collapsed = (f"CASE WHEN strpos({t}, '$') > 0 AND len({dashes}) > 0 "
+                 f"THEN left({t}, strpos({t}, '$') - 1) || '$' || substr({t}, list_max({dashes}) + 1) "
+                 f"ELSE {t} END")
+    return f"regexp_replace({collapsed}, '\\[{_D}+\\]{_WS}*', '', 'g')"
+
+
+PARSE_BOX_OFFICE_SQL = "WITH " + _FILMS + f""",
+t AS (SELECT src_file, src_pos, {_flat_sql(_path_value('Box office'))} AS mt FROM films),
+k AS (SELECT src_file, src_pos, {_money_token_sql()} AS tok FROM t)
+SELECT src_file, src_pos, {_money_value_sql('tok')} AS box_office FROM k
+"""
+
+PARSE_BUDGET_SQL = "WITH " + _FILMS + f""",
+r AS (SELECT src_file, src_pos, {_flat_sql(_path_value('Budget'))} AS raw FROM films),
+t AS (SELECT src_file, src_pos, {_budget_text_sql('raw')} AS mt FROM r),
+k AS (SELECT src_file, src_pos, {_money_token_sql()} AS tok FROM t)
+SELECT src_file, src_pos, {_money_value_sql('tok')} AS budget FROM k
+"""
+
+_MONEY_TEXTS = "WITH " + _FIRSTS + f""",
+raw AS (SELECT imdb_id, {_flat_sql(_path_value('Box office'))} AS bo, {_flat_sql(_path_value('Budget'))} AS bu
+        FROM firsts),
+texts AS (SELECT imdb_id, 'box_office' AS field, bo AS mt FROM raw
+          UNION ALL SELECT imdb_id, 'budget', {_budget_text_sql('bu')} FROM raw),
+flags AS (SELECT imdb_id, field, mt, regexp_matches(mt, '{_F1}', 'i') AS one, {_has_form_two_sql()} AS two
+          FROM texts WHERE mt IS NOT NULL)"""
+
+MONEY_PATTERN_COVERAGE_SQL = _MONEY_TEXTS + """
+SELECT field, count(*)::BIGINT AS non_null, count_if(one)::BIGINT AS form_one, count_if(two)::BIGINT AS form_two,
+       count_if(one AND two)::BIGINT AS both, count_if(NOT one AND NOT two)::BIGINT AS neither
+FROM flags GROUP BY field
+"""
+
+UNMATCHED_MONEY_TEXT_SQL = _MONEY_TEXTS + """
+SELECT imdb_id, field, mt AS text FROM flags WHERE NOT one AND NOT two
+"""
