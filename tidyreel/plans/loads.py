@@ -131,3 +131,8 @@ def load_ratings_restartable(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- results as DuckDB SQL
 
 LOAD_RATINGS_RESTARTABLE_SQL = "SELECT userId, movieId, rating, timestamp FROM movie_ratings"
+
+# The movies table read back after a reload, a replace or a create equals the built movies.
+MOVIES_ETL_RELOAD_SQL = movies_plan.BUILD_MOVIES_SQL
+REPLACE_MOVIES_TABLE_SQL = movies_plan.BUILD_MOVIES_SQL
+CREATE_MOVIES_TABLE_SQL = movies_plan.BUILD_MOVIES_SQL

@@ -277,3 +277,114 @@ def row_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     rows = [("raw", first["raw"]), ("valid", first["valid"]), ("films", first["films"]),
             ("deduplicated", dedup), ("joined", joined)]
     return spark.createDataFrame(rows, "stage string, n bigint")
+
+
+# ---------------------------------------------------------------- results as DuckDB SQL
+
+_PAIRS_CTES = wiki_plan._WIKI_MOVIES_CTES + ",\ncatalog AS (" + catalog_plan.CLEAN_CATALOG_SQL + """),
+pairs AS (
+  SELECT w.imdb_id, w.url, w.imdb_link, w.title AS title_wiki, w.box_office, w.budget AS budget_wiki,
+         w.release_date AS release_date_wiki, w.running_time, w.country, w.distributor, w.producers, w.director,
+         w.starring, w.cinematography, w.editors, w.writers, w.composers, w.based_on,
+         c.id, c.title AS title_kaggle, c.original_title, c.tagline, c.belongs_to_collection, c.runtime,
+         c.budget AS budget_kaggle, c.revenue, c.release_date AS release_date_kaggle, c.popularity, c.vote_average,
+         c.vote_count, c.genres, c.original_language, c.overview, c.spoken_languages, c.production_companies,
+         c.production_countries
+  FROM wiki_movies w JOIN catalog c ON w.imdb_id IS NOT DISTINCT FROM c.imdb_id),
+kept AS (SELECT * FROM pairs
+         WHERE NOT coalesce(release_date_wiki > DATE '1996-01-01' AND release_date_kaggle < DATE '1965-01-01', false)),
+movies AS (
+  SELECT imdb_id, id AS kaggle_id, title_kaggle AS title, original_title, tagline, belongs_to_collection,
+         url AS wikipedia_url, imdb_link,
+         CAST(CASE WHEN runtime = 0 THEN running_time ELSE runtime END AS DOUBLE) AS runtime,
+         CAST(CASE WHEN budget_kaggle = 0 THEN budget_wiki ELSE budget_kaggle END AS DOUBLE) AS budget,
+         CAST(CASE WHEN revenue = 0 THEN box_office ELSE revenue END AS DOUBLE) AS revenue,
+         release_date_kaggle AS release_date, popularity, vote_average, vote_count, genres, original_language,
+         overview, spoken_languages, country, production_companies, production_countries, distributor, producers,
+         director, starring, cinematography, editors, writers, composers, based_on
+  FROM kept)"""
+
+BUILD_MOVIES_SQL = "WITH " + _PAIRS_CTES + " SELECT * FROM movies"
+
+MOVIES_WITH_RATINGS_SQL = "WITH " + _PAIRS_CTES + """,
+counts AS (SELECT movieId, """ + ", ".join(
+    f"count(userId) FILTER (WHERE rating = {v})::BIGINT AS {c}"
+    for v, c in zip(config.RATING_VALUES, config.RATING_COLUMNS)) + """
+  FROM movie_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId)
+SELECT m.*, """ + ", ".join(f"coalesce(k.{c}, 0)::BIGINT AS {c}" for c in config.RATING_COLUMNS) + """
+FROM movies m LEFT JOIN counts k ON m.kaggle_id = k.movieId
+"""
+
+_WS = wiki_plan._WS
+
+TITLE_MISMATCHES_SQL = "WITH " + _PAIRS_CTES + """
+SELECT imdb_id, title_wiki, title_kaggle FROM pairs
+WHERE title_wiki IS NULL OR title_kaggle IS NULL OR title_wiki <> title_kaggle
+"""
+
+RELEASE_DATE_CONFLICTS_SQL = "WITH " + _PAIRS_CTES + """
+SELECT imdb_id, id AS kaggle_id, release_date_wiki, release_date_kaggle FROM pairs
+WHERE release_date_wiki > DATE '1996-01-01' AND release_date_kaggle < DATE '1965-01-01'
+"""
+
+RUNTIME_GAPS_SQL = "WITH " + _PAIRS_CTES + """
+SELECT imdb_id, id AS kaggle_id, running_time AS runtime_wiki, runtime AS runtime_kaggle, runtime - running_time AS gap
+FROM pairs WHERE running_time IS NOT NULL AND runtime IS NOT NULL AND running_time <> 0 AND runtime <> 0
+  AND abs(runtime - running_time) > 10
+"""
+
+RECONCILIATION_REPORT_SQL = "WITH " + _PAIRS_CTES + " " + " UNION ALL ".join(
+    f"SELECT '{name}' AS field, count_if(a IS NOT NULL AND b IS NOT NULL AND a = b)::BIGINT AS equal, "
+    f"count_if(a IS NOT NULL AND b IS NOT NULL AND a <> b)::BIGINT AS different, "
+    f"count_if(a IS NULL AND b IS NOT NULL)::BIGINT AS wiki_missing, "
+    f"count_if(a IS NOT NULL AND b IS NULL)::BIGINT AS catalog_missing, "
+    f"count_if(a IS NULL AND b IS NULL)::BIGINT AS both_missing FROM (SELECT {w} AS a, {c} AS b FROM pairs)"
+    for name, (w, c) in {"title": ("title_wiki", "title_kaggle"),
+                         "release_date": ("release_date_wiki", "release_date_kaggle"),
+                         "runtime": ("running_time", "runtime"),
+                         "budget": ("budget_wiki", "CAST(budget_kaggle AS DOUBLE)"),
+                         "revenue": ("box_office", "revenue")}.items())
+
+MONEY_FILL_SOURCES_SQL = "WITH " + _PAIRS_CTES + """,
+cells AS (""" + " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, CASE WHEN {c} IS NULL THEN 'catalog_null' WHEN {c} <> 0 THEN 'catalog' "
+    f"WHEN {w} IS NOT NULL THEN 'wiki' ELSE 'wiki_null' END AS source FROM kept"
+    for m, (c, w) in {"runtime": ("runtime", "running_time"), "budget": ("budget_kaggle", "budget_wiki"),
+                      "revenue": ("revenue", "box_office")}.items()) + """),
+frame AS (SELECT * FROM (VALUES ('runtime'), ('budget'), ('revenue')) m(measure),
+                        (VALUES ('catalog'), ('wiki'), ('wiki_null'), ('catalog_null')) s(source))
+SELECT f.measure, f.source, count(c.measure)::BIGINT AS n
+FROM frame f LEFT JOIN cells c ON c.measure = f.measure AND c.source = f.source GROUP BY f.measure, f.source
+"""
+
+REVENUE_BY_RELEASE_YEAR_SQL = "WITH " + _PAIRS_CTES + """
+SELECT year(release_date)::INT AS year, count(*)::BIGINT AS n_movies,
+       count(CASE WHEN revenue > 0 THEN 1 END)::BIGINT AS n_with_revenue,
+       sum(CASE WHEN revenue > 0 THEN revenue END) AS total_revenue,
+       quantile_cont(CASE WHEN revenue > 0 THEN revenue END, 0.5) AS median_revenue
+FROM movies WHERE release_date IS NOT NULL GROUP BY 1
+"""
+
+PEOPLE_CREDITS_SQL = "WITH " + _PAIRS_CTES + ",\nnames AS (" + " UNION ALL ".join(
+    f"SELECT DISTINCT imdb_id, '{r}' AS role, "
+    f"regexp_replace(unnest({r}), '^{_WS}+|{_WS}+$', '', 'g') AS name FROM movies WHERE imdb_id IS NOT NULL"
+    for r in CREDIT_ROLES) + """)
+SELECT role, name, count(DISTINCT imdb_id)::BIGINT AS n FROM names WHERE name <> '' GROUP BY role, name
+"""
+
+SOURCE_COVERAGE_SQL = "WITH " + _PAIRS_CTES + """,
+w AS (SELECT DISTINCT imdb_id FROM wiki_movies WHERE imdb_id IS NOT NULL),
+c AS (SELECT DISTINCT imdb_id FROM catalog WHERE imdb_id IS NOT NULL),
+sides AS (SELECT CASE WHEN w.imdb_id IS NOT NULL AND c.imdb_id IS NOT NULL THEN 'both'
+                      WHEN w.imdb_id IS NOT NULL THEN 'wiki_only' ELSE 'catalog_only' END AS side
+          FROM w FULL OUTER JOIN c ON w.imdb_id = c.imdb_id)
+SELECT f.side, count(s.side)::BIGINT AS n
+FROM (VALUES ('wiki_only'), ('catalog_only'), ('both')) f(side) LEFT JOIN sides s ON s.side = f.side GROUP BY f.side
+"""
+
+UNRATED_MOVIES_SQL = "WITH " + _PAIRS_CTES + """,
+rated AS (SELECT DISTINCT movieId FROM movie_ratings
+          WHERE movieId IS NOT NULL AND userId IS NOT NULL AND rating IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0))
+SELECT m.imdb_id, m.kaggle_id, m.title FROM movies m
+WHERE m.kaggle_id IS NULL OR m.kaggle_id NOT IN (SELECT movieId FROM rated)
+"""

@@ -698,3 +698,53 @@ FROM flags GROUP BY field
 UNMATCHED_MONEY_TEXT_SQL = _MONEY_TEXTS + """
 SELECT imdb_id, field, mt AS text FROM flags WHERE NOT one AND NOT two
 """
+
+
+def _date_value_sql(text: str) -> str:
+    """DuckDB: the date read from free text by the four date forms."""
+    tok = f"nullif(regexp_extract({text}, '{_DATE}', 0), '')"
+    month_name = f"nullif(regexp_extract({tok}, '^([A-Z][a-z]+){_WS}', 1), '')"
+    named_day = f"nullif(regexp_extract({tok}, '^[A-Z][a-z]+{_WS}({_D}{_D}),{_WS}', 1), '')"
+    named_year = f"regexp_extract({tok}, '({_D}{{4}})$', 1)"
+    iso = f"regexp_full_match({tok}, '{_D}{{4}}.{_D}{_D}.{_D}{_D}')"
+    y = (f"CASE WHEN {month_name} IS NOT NULL THEN try_cast({named_year} AS INT) "
+         f"WHEN {iso} THEN try_cast(substr({tok}, 1, 4) AS INT) WHEN {tok} IS NOT NULL THEN try_cast({tok} AS INT) END")
+    m = (f"CASE WHEN {month_name} IS NOT NULL THEN nullif(list_position({_MONTH_LIST}, {month_name}), 0) "
+         f"WHEN {iso} THEN try_cast(substr({tok}, 6, 2) AS INT) WHEN {tok} IS NOT NULL THEN 1 END")
+    d = (f"CASE WHEN {month_name} IS NOT NULL THEN coalesce(try_cast({named_day} AS INT), 1) "
+         f"WHEN {iso} THEN try_cast(substr({tok}, 9, 2) AS INT) WHEN {tok} IS NOT NULL THEN 1 END")
+    return f"CASE WHEN ({y}) >= 1 THEN try_strptime(printf('%04d-%02d-%02d', {y}, {m}, {d}), '%Y-%m-%d')::DATE END"
+
+
+def _duration_sql(text: str) -> str:
+    g = f"regexp_extract({text}, '({_D}+){_WS}*(?:ho?u?r?s?{_WS}*({_D}*)|(m))', ['h', 'mi', 'mo'])"
+    return (f"CASE WHEN {text} IS NULL THEN NULL WHEN ({g}).mo = 'm' THEN coalesce(try_cast(({g}).h AS DOUBLE), 0) "
+            f"ELSE coalesce(try_cast(({g}).h AS DOUBLE), 0) * 60 + coalesce(try_cast(({g}).mi AS DOUBLE), 0) END")
+
+
+def _list_sql(v: str) -> str:
+    item = "CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') ELSE x::VARCHAR END"
+    return (f"CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN NULL "
+            f"WHEN json_type({v}) = 'ARRAY' THEN list_transform(json_extract({v}, '$[*]'), lambda x: {item}) "
+            f"ELSE [list_transform([{v}], lambda x: {item})[1]] END")
+
+
+def _string_sql(key: str) -> str:
+    return f"CASE WHEN json_type(record, {_path(key)}) = 'VARCHAR' THEN json_extract_string(record, {_path(key)}) END"
+
+
+_WIKI_MOVIES_CTES = _FIRSTS + f""",
+wf AS (SELECT imdb_id, {', '.join(f'{_string_sql(k)} AS {n}' for n, k in config.WIKI_TEXT_FIELDS.items())},
+              {_flat_sql(_path_value('Box office'))} AS bo_text, {_flat_sql(_path_value('Budget'))} AS bu_raw,
+              {_flat_sql(_merged_sql('Release date'))} AS rd_text, {_flat_sql(_merged_sql('Running time'))} AS rt_text,
+              {', '.join(f'{_list_sql(_merged_sql(k))} AS {n}' for n, k in config.WIKI_LIST_FIELDS.items())}
+       FROM firsts),
+wb AS (SELECT * EXCLUDE (mt), {_money_token_sql()} AS bo_tok FROM (SELECT *, bo_text AS mt FROM wf)),
+wc AS (SELECT * EXCLUDE (mt), {_money_token_sql()} AS bu_tok FROM (SELECT *, {_budget_text_sql('bu_raw')} AS mt FROM wb)),
+wiki_movies AS (
+  SELECT imdb_id, url, imdb_link, title, {_money_value_sql('bo_tok')} AS box_office,
+         {_money_value_sql('bu_tok')} AS budget, {_date_value_sql('rd_text')} AS release_date,
+         {_duration_sql('rt_text')} AS running_time, {', '.join(config.WIKI_LIST_FIELDS)}
+  FROM wc)"""
+
+CLEAN_WIKI_MOVIES_SQL = "WITH " + _WIKI_MOVIES_CTES + " SELECT * FROM wiki_movies"
