@@ -388,3 +388,28 @@ rated AS (SELECT DISTINCT movieId FROM movie_ratings
 SELECT m.imdb_id, m.kaggle_id, m.title FROM movies m
 WHERE m.kaggle_id IS NULL OR m.kaggle_id NOT IN (SELECT movieId FROM rated)
 """
+
+ROW_COUNTS_BY_STAGE_SQL = "WITH " + _PAIRS_CTES + """
+SELECT 'raw' AS stage, (SELECT count(*) FROM wiki_records)::BIGINT AS n
+UNION ALL SELECT 'valid', (SELECT count(*) FROM valid)::BIGINT
+UNION ALL SELECT 'films', (SELECT count(*) FROM films)::BIGINT
+UNION ALL SELECT 'deduplicated', (SELECT count(*) FROM firsts)::BIGINT
+UNION ALL SELECT 'joined', (SELECT count(*) FROM pairs)::BIGINT
+"""
+
+MOVIES_CONSTANT_COLUMNS_SQL = "WITH " + _PAIRS_CTES + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name FROM movies HAVING count(*) > 0 AND "
+    f"(count({c}) = 0 OR (count({c}) = count(*) AND min({c}) = max({c})))"
+    for c in config.MOVIES_COLUMNS)
+
+SOURCE_PAIR_DENSITY_SQL = "WITH " + _PAIRS_CTES + ",\ncells AS (" + " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, floor(coalesce(CAST({w} AS DOUBLE), 0) / {width}) * {width} AS wiki_bin, "
+    f"floor(coalesce(CAST({c} AS DOUBLE), 0) / {width}) * {width} AS catalog_bin FROM pairs"
+    for m, (w, c, width) in {"runtime": ("running_time", "runtime", 10.0),
+                             "budget": ("budget_wiki", "budget_kaggle", 1e7),
+                             "revenue": ("box_office", "revenue", 1e7)}.items()) + """
+  UNION ALL SELECT 'release_year', CAST(year(release_date_wiki) AS DOUBLE), CAST(year(release_date_kaggle) AS DOUBLE)
+  FROM pairs WHERE release_date_wiki IS NOT NULL AND release_date_kaggle IS NOT NULL)
+SELECT measure, CAST(wiki_bin AS DOUBLE) AS wiki_bin, CAST(catalog_bin AS DOUBLE) AS catalog_bin, count(*)::BIGINT AS n
+FROM cells GROUP BY ALL
+"""
