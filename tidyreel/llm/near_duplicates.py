@@ -70,9 +70,10 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings(), id_col: st
                       .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"),
                            F.first("bands").alias("bands")), "distinct-sets")
     clusters = connected_components(_estimated_links(distinct, settings))
-    sets = stored(texts.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-                  .mapInArrow(_set_builder(settings), "doc_id long, cluster long, n_shingles long, shingles binary"),
-                  "shingle-sets")
+    # The list of clustered documents grows with the corpus, so it is never broadcast.
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).hint("merge")
+    sets = stored(texts.join(members, "doc_id").mapInArrow(
+        _set_builder(settings), "doc_id long, cluster long, n_shingles long, shingles binary"), "shingle-sets")
     found = connected_components(_confirmed_links(sets, settings))
     groups = (distinct.select("set_a", "set_b", "n_shingles", F.col("doc_id").alias("node"))
               .join(found, "node", "left")

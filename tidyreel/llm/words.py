@@ -55,10 +55,19 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
+    def _lanes(self) -> np.ndarray:
+        """The eight bytes from each position on, as one integer."""
+        padded = np.concatenate([self.data, np.zeros(8, dtype=np.uint8)])
+        return np.ndarray((len(self.data) + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
+
+    def prefix_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are longer than ``size`` bytes (8 at most), and a hash of the first ``size`` of each."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        return longer, mix((self._lanes()[self.starts[longer]] & _LANE_MASKS[size]) * _STEP + np.uint64(size))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word. Eight bytes are taken at a time, so most words need one or two steps."""
-        padded = np.concatenate([self.data, np.zeros(8, dtype=np.uint8)])
-        lanes = np.ndarray((len(self.data) + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
+        lanes = self._lanes()
         left = self.ends - self.starts
         out = mix(left.astype(np.uint64) * _STEP ^ (lanes[self.starts] & _LANE_MASKS[np.minimum(left, 8)]))
         more = np.flatnonzero(left > 8)
