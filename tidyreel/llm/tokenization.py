@@ -307,6 +307,11 @@ def tokenized(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col
     return identified_texts(docs, id_col, text_col).mapInArrow(encode, "doc_id long, n_tokens int, token_ids array<int>, text string")
 
 
-def tokenized_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """Token ids of the documents table. The model is by default the one in the folder TOKENIZER_DIR."""
-    return tokenized(documents(spark, folder), model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def default_model() -> str:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of the documents table."""
+    return tokenized(documents(spark, folder), default_model())

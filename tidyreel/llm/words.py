@@ -79,6 +79,20 @@ class Words:
         return out
 
 
+    def joined(self, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The kept words of each text joined by single spaces: all bytes, and the bounds of each text."""
+        which = np.flatnonzero(kept)
+        starts, ends = self.starts[which], self.ends[which].copy()
+        text = np.searchsorted(self.bounds, which, side="right")
+        ends[:-1] += text[1:] == text[:-1]  # a separator follows every word but the last of a text
+        sizes = ends - starts
+        bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        data = self.data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)]
+        followed = np.flatnonzero(ends > self.ends[which])
+        data[bounds[1:][followed] - 1] = 0x20
+        return data, bounds[np.searchsorted(which, self.bounds)]
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of a string column of about ``size`` bytes: first row, bytes, and bounds of each row in them.
 
