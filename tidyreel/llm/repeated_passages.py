@@ -2,7 +2,7 @@
 
 A passage is repeated where 50 consecutive words also stand in a document with a smaller id.
 
-1. Every window of 50 words picks the phrase of 8 words in it that hashes lowest. Equal windows pick
+1. Every window of 50 words picks the phrase of 14 words in it that hashes lowest. Equal windows pick
    equal phrases, and neighbours mostly the same one, so a twentieth of all phrases stands for every
    window. Phrases picked in two or more documents are the recurring ones.
 2. Documents are dealt to shards. Each shard gets the recurring phrases of its own documents, compiles
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidyreel.llm import words
 from tidyreel.llm.tables import documents, identified_texts, shuffle_width, stored
 
-WINDOW, PHRASE = 50, 8
+WINDOW, PHRASE = 50, 14
 #: Windows settled together at most; only one phrase repeated over and over makes longer runs.
 LONGEST_RUN = 64
 
@@ -86,8 +86,8 @@ def _recurring_phrases(texts: DataFrame) -> DataFrame:
 
 
 def _letters(hashes: np.ndarray) -> np.ndarray:
-    """One letter per word, out of 32,768 that UTF-8 writes in three bytes."""
-    return (hashes & np.uint64(0x7FFF)).astype(np.uint16) + np.uint16(0x3400)
+    """One ASCII letter per word. With few letters an automaton's nodes stay small, and so fast to leave."""
+    return (hashes & np.uint64(63)).astype(np.uint8) + np.uint8(ord("0"))
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -123,9 +123,8 @@ def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, _ = _runs(found, lowest, words.window_starts(found.bounds, WINDOW)[: len(lowest)])
             choices = np.arange(WINDOW - PHRASE + 1)
             at = starts + np.argmin(phrases[starts[:, None] + choices], axis=1)
-            letters = _letters(hashes)[at[:, None] + np.arange(PHRASE)]
-            spelled = np.stack([letters >> 12 | 0xE0, letters >> 6 & 0x3F | 0x80, letters & 0x3F | 0x80], axis=-1).astype(np.uint8)
-            ends = (np.arange(len(at) + 1) * 3 * PHRASE).astype(np.int32)
+            spelled = _letters(hashes)[at[:, None] + np.arange(PHRASE)]
+            ends = (np.arange(len(at) + 1) * PHRASE).astype(np.int32)
             rows = pa.array(row + np.searchsorted(found.bounds, at, side="right") - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("shard").take(rows), batch.column("doc_id").take(rows),
@@ -154,7 +153,7 @@ def _located(automaton: ahocorasick.Automaton, batch: pa.RecordBatch, found: wor
     if automaton.kind == ahocorasick.AHOCORASICK and len(found.starts) >= WINDOW:
         hashes = found.hashes()
         phrases = words.window_hashes(hashes, PHRASE)
-        there = np.fromiter((end for end, _ in automaton.iter(_letters(hashes).tobytes().decode("utf-16-le"))), dtype=np.int64)
+        there = np.fromiter((end for end, _ in automaton.iter(_letters(hashes).tobytes().decode("ascii"))), dtype=np.int64)
         located = np.full(len(phrases), np.iinfo(np.uint64).max, dtype=np.uint64)
         located[there - PHRASE + 1] = phrases[there - PHRASE + 1]
         lowest = _lowest(phrases, WINDOW - PHRASE + 1)
@@ -174,7 +173,7 @@ def _located(automaton: ahocorasick.Automaton, batch: pa.RecordBatch, found: wor
     joined, bounds = found.joined(np.ones(len(found.starts), dtype=bool))
     hashed = [None if later else hashlib.sha256(joined[a:b]).hexdigest()
               for later, a, b in zip(pending.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-    texts = pc.if_else(pa.array(pending), batch.column("text"), pa.scalar(None, pa.string()))
+    texts = batch.column("text").take(pa.array(np.arange(len(pending)), mask=~pending))
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), texts, pa.array(np.diff(found.bounds)), pa.array(hashed, pa.string()),
          pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), runs)],
