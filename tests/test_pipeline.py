@@ -176,10 +176,10 @@ def test_reload_is_all_or_nothing(spark, golden, tmp_path):
     from tidyreel.plans import loads
     from tidyreel.sinks.tables import TableStore
     store = TableStore(spark, str(tmp_path / "tables"))
-    first = loads.run_etl(spark, golden, store)
+    first = loads.run_etl_from_tables(spark, golden, store)
     before_movies, before_ratings = rows_of(first), rows_of(store.read("ratings"))
     assert len(before_ratings) == len(RATINGS) and store.read("ratings").columns == ["userId", "movieId", "rating", "timestamp"]
-    again = loads.run_etl(spark, golden, store)
+    again = loads.run_etl_from_tables(spark, golden, store)
     assert rows_of(again) == before_movies and rows_of(store.read("ratings")) == before_ratings
     bad = str(tmp_path / "bad")
     spark.read.parquet(f"{golden}/wiki_records.parquet").write.parquet(f"{bad}/wiki_records.parquet")
@@ -187,12 +187,26 @@ def test_reload_is_all_or_nothing(spark, golden, tmp_path):
     rows = CATALOG + [catalog_row("12", "tt0000012", "90.0", "12.5", "1.0")]
     spark.createDataFrame(rows, CATALOG_SCHEMA).write.parquet(f"{bad}/catalog_movies.parquet")
     with pytest.raises(Exception, match="column budget"):
-        loads.run_etl(spark, bad, store)
+        loads.run_etl_from_tables(spark, bad, store)
     assert rows_of(store.read("movies")) == before_movies and rows_of(store.read("ratings")) == before_ratings
     audit = store.read("load_audit").collect()
     assert sorted(r["table_name"] for r in audit) == ["movies", "movies", "ratings", "ratings"]
 
 
+def test_reload_into_an_unfitting_table_changes_nothing(spark, golden, tmp_path):
+    from tidyreel.plans import loads
+    from tidyreel.sinks.tables import TableStore
+    store = TableStore(spark, str(tmp_path / "tables"))
+    # The made-up old table holds times as int, which a time in milliseconds overflows.
+    store.create("ratings", spark.createDataFrame([(1, 2, 3.0, 4)], "userId long, movieId long, rating double, timestamp int"))
+    store.create("movies", spark.createDataFrame([("old",)], "imdb_id string"))
+    late = spark.createDataFrame([(1, 2, 3.0, 10**12)], "userId long, movieId long, rating double, timestamp long")
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        loads.run_etl(store, loads.read_wiki_records(spark, golden), loads.read_catalog(spark, golden), late)
+    assert rows_of(store.read("movies")) == [("old",)] and rows_of(store.read("ratings")) == [(1, 2, 3.0, 4)]
+    assert not store.exists("load_audit")
+
+
 def rows_of(df):
     from tests.helpers import rows
     return rows(df)

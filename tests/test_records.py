@@ -77,3 +77,11 @@ def test_records_to_table_names_are_unique_without_case(spark):
     table = records.records_to_table(records.valid_records(raw))
     assert table.columns == ["src_file", "src_pos", "Release Date", "Release date (2)", "x.y"]
     assert [tuple(r)[2:] for r in table.orderBy("src_pos").collect()] == [("a", "b", None), (None, None, "[1]")]
+
+
+def test_repeated_keys_are_valid_and_parsed_once(spark):
+    from tidyreel.operators.records import parse_records
+    df = parse_records(spark.createDataFrame([('{"a":1,"a":2}',), ("[1]",), ('{"a":',)], "record string"))
+    got = [(r.valid, r.n) for r in df.select("valid", F.size("rec").alias("n")).collect()]
+    assert got == [(True, 1), (False, None), (False, None)]
+    assert df._jdf.queryExecution().executedPlan().toString().lower().count("parsejson") <= 1

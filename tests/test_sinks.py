@@ -41,6 +41,19 @@ def test_failed_replace_keeps_old_rows(spark, scratch):
     assert rows(store.read("t")) == [("1", "a", 1.0)]
 
 
+def test_failed_upsert_and_unfinished_manifest_keep_old_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.create("t", people(spark, [("1", "a", 1.0)]))
+    failing = people(spark, [("2", "b", 2.0)]).withColumn("score", F.raise_error(F.lit("made up failure for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up failure"):
+        store.upsert("t", failing, key="id")
+    with open(f"{scratch}/_manifests/000000000002.json", "w") as half_written:
+        half_written.write('{"t": ')
+    assert rows(store.read("t")) == [("1", "a", 1.0)]
+    store.append("t", people(spark, [("3", "c", 3.0)]))
+    assert rows(store.read("t")) == [("1", "a", 1.0), ("3", "c", 3.0)]
+
+
 def test_clear_keeps_definition_and_is_repeatable(spark, scratch):
     store = TableStore(spark, scratch)
     store.create("t", people(spark, [("1", "a", 1.0)]))
@@ -114,5 +127,5 @@ def test_restartable_ratings_load_reports_rows(spark, scratch, data_dir):
     load, report = loads.load_ratings(spark, src, target)
     total = spark.read.parquet(src).count()
     assert report.rows_loaded == total and load.read().count() == total
-    audit = [r["rows_loaded"] for r in spark.read.parquet(f"{target}/load_audit").orderBy("rows_loaded").collect()]
+    audit = [r["rows_loaded"] for r in TableStore(spark, target).read("load_audit").orderBy("rows_loaded").collect()]
     assert audit[-1] == total and len(audit) == 2

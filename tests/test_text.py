@@ -108,3 +108,11 @@ def test_strict_conversions_keep_nulls_and_good_values(spark):
     got = df.select(tx.strict_long(F.col("a"), "a"), tx.strict_double(F.col("b"), "b"),
                     tx.strict_date(F.col("c"), "c").cast("string")).collect()
     assert [tuple(r) for r in got] == [(12, 1.5, "1990-07-11"), (None, None, None)]
+
+
+def test_strict_numbers_refuse_a_trailing_line_break(spark):
+    from pyspark.sql import functions as F
+    from tidyreel.functions import text
+    row = spark.createDataFrame([("12", "12\n")], "a string, b string")
+    assert row.select(F.col("a").rlike(text.DIGITS_TEXT), F.col("b").rlike(text.DIGITS_TEXT), F.col("b").rlike(text.DECIMAL_TEXT),
+                      F.col("b").rlike(text.SIGNED_DIGITS_TEXT)).first()[:] == (True, False, False, False)

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 def parse_record(text: Column) -> Column:
     """``map<string, variant>`` of a JSON object text; NULL unless an object."""
-    v = F.try_parse_json(text)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(is_object, v.try_cast("map<string,variant>"))
+    return F.try_parse_json(text).try_cast("map<string,variant>")
 
 
 def value_type(v: Column) -> Column:

@@ -18,10 +18,10 @@ from tidyreel import config
 _U = "(?dU)"
 _IU = "(?idU)"
 
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?$"
-DIGITS_TEXT = r"^[0-9]+$"
-SIGNED_DIGITS_TEXT = r"^-?[0-9]+$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+SIGNED_DIGITS_TEXT = r"^-?[0-9]+\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _first_match(text: Column, pattern: str) -> Column:

@@ -21,10 +21,18 @@ def parse_records(df: DataFrame, text_col: str = "record", out_col: str = "rec")
 
     The parse is produced by a one-element generator rather than a plain
     projection: filters on the map above it cannot be rewritten into copies
-    of the parse, so each record is parsed exactly once.
+    of the parse, so each record is parsed exactly once. Of a key that a
+    record repeats, the last value counts.
     """
     others = [F.col(f"`{c}`") for c in df.columns]
-    parsed = df.select(*others, F.explode(F.array(jv.parse_record(F.col(text_col)))).alias(out_col))
+    # The setting is fixed into the plan here, so the session's own is put back.
+    conf, setting = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        parsed = df.select(*others, F.explode(F.array(jv.parse_record(F.col(text_col)))).alias(out_col))
+    finally:
+        conf.set(setting, before)
     return parsed.withColumn("valid", F.col(out_col).isNotNull())
 
 
@@ -150,8 +158,7 @@ def safe_column_names(keys: Sequence[str], taken: Iterable[str] = ()) -> list[st
 
 
 def records_to_table(df: DataFrame, keys: Sequence[str] | None = None,
-                     keep: Sequence[str] = ("src_file", "src_pos"), rec_col: str = "rec",
-                     max_columns: int = 5000) -> DataFrame:
+                     keep: Sequence[str] = ("src_file", "src_pos"), rec_col: str = "rec") -> DataFrame:
     """One column per record key, absent keys and JSON nulls as NULL.
 
     String values keep their text; other values become compact JSON text.
@@ -160,8 +167,6 @@ def records_to_table(df: DataFrame, keys: Sequence[str] | None = None,
     """
     if keys is None:
         keys = distinct_keys(df, rec_col)
-    if len(keys) > max_columns:
-        raise ValueError(f"{len(keys)} distinct keys exceed max_columns={max_columns}; pass keys explicitly")
     names = safe_column_names(keys, keep)
     rec = F.col(rec_col)
     cols = [jv.groupable(lookup(rec, k)).alias(n) for k, n in zip(keys, names)]

@@ -17,8 +17,9 @@ from tidyreel.plans import catalog as catalog_plan
 from tidyreel.plans import movies as movies_plan
 from tidyreel.session import fresh_dir, table_path
 from tidyreel.sinks.ledger import ChunkedLoad
-from tidyreel.sinks.tables import LoadReport, TableExistsError, TableStore, remove_own_folder
-from tidyreel.sources.tables import RATINGS_SCHEMA, read_catalog, read_ratings, read_wiki_records
+from tidyreel.sinks.tables import LoadReport, TableExistsError, TableStore
+from tidyreel.sources.tables import (RATINGS_SCHEMA, read_catalog, read_ratings, read_wiki_records, scan_catalog_csv,
+                                     scan_json_records, scan_ratings_csv)
 
 MOVIES = "movies"
 RATINGS = "ratings"
@@ -26,57 +27,58 @@ AUDIT = "load_audit"
 QUARANTINE = "quarantine_wiki_records"
 
 
-def record_audit(store: TableStore, reports: list[LoadReport], run_id: str) -> DataFrame:
-    """Append one audit row per loaded table and return this run's rows."""
+def audit_rows(spark: SparkSession, reports: list[LoadReport], run_id: str) -> DataFrame:
+    """One audit row per loaded table."""
     rows = [(r.table_name, int(r.rows_loaded), float(r.seconds), run_id) for r in reports]
-    audit = store.spark.createDataFrame(rows, "table_name string, rows_loaded bigint, seconds double, run_id string")
-    store.append(AUDIT, audit)
-    return store.read(AUDIT).where(F.col("run_id") == run_id).drop("run_id")
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, seconds double, run_id string")
 
 
-def run_etl(spark: SparkSession, folder: str, store: TableStore, run_id: str = "run") -> DataFrame:
-    """Extract, clean, reconcile and reload the movies and ratings tables.
+def run_etl(store: TableStore, wiki_raw: DataFrame, catalog_raw: DataFrame, ratings_raw: DataFrame,
+            run_id: str = "run") -> DataFrame:
+    """Clean, reconcile and reload the movies and ratings tables from raw rows.
 
-    Order of work: read the three inputs with declared schemas; evaluate
-    every strict catalog conversion; build the movies rows and stage both
-    tables in full. Only then are the old rows replaced, movies first, then
-    ratings (raw rows, unchanged). The malformed encyclopedia records are
-    written to a quarantine table beside them, and one audit row is written
-    per loaded table. Returns the movies table read back.
+    The inputs are encyclopedia records, the catalog export as text and the
+    ratings, from Parquet tables or from the original exports. Every strict
+    catalog conversion is evaluated first. Then movies, ratings, the malformed
+    encyclopedia records and one audit row per table are each written once,
+    to new folders, and all four tables switch to them together. A failure at
+    any stage leaves every table as it was. Returns the movies table.
     """
-    wiki_raw = read_wiki_records(spark, folder)
-    catalog_raw = read_catalog(spark, folder)
-    ratings_raw = read_ratings(spark, folder)
-
     catalog_plan.validate_typed(catalog_plan.typed_catalog(catalog_raw))
-
-    movies_rows = movies_plan.movies_from(wiki_raw, catalog_raw)
-    staged_movies = store.stage(movies_rows, MOVIES)
-    try:
-        staged_ratings = store.stage(ratings_raw, RATINGS)
-    except Exception:
-        remove_own_folder(spark, staged_movies)
-        raise
-    reports = [store.publish(MOVIES, staged_movies), store.publish(RATINGS, staged_ratings)]
-    # The malformed records of the inputs just loaded, written beside the tables.
-    (records.invalid_records(wiki_raw).select("src_file", "src_pos", "record")
-     .write.mode("overwrite").parquet(store.path(QUARANTINE)))
-    record_audit(store, reports, run_id)
+    invalid = records.invalid_records(wiki_raw).select("src_file", "src_pos", "record")
+    changes, reports = {}, []
+    for name, rows in ((MOVIES, movies_plan.movies_from(wiki_raw, catalog_raw)), (RATINGS, ratings_raw), (QUARANTINE, invalid)):
+        changes[name], report = store.stage(name, rows)
+        reports.append(report)
+    changes[AUDIT], _ = store.stage(AUDIT, audit_rows(store.spark, reports[:2], run_id), keep=True)
+    store.publish(changes)
     return store.read(MOVIES)
 
 
+def run_etl_from_tables(spark: SparkSession, folder: str, store: TableStore, run_id: str = "run") -> DataFrame:
+    """:func:`run_etl` over the three Parquet tables of a folder."""
+    return run_etl(store, read_wiki_records(spark, folder), read_catalog(spark, folder), read_ratings(spark, folder), run_id)
+
+
+def run_etl_from_files(store: TableStore, wiki_json: str, catalog_csv: str, ratings_csv: str, run_id: str = "run") -> DataFrame:
+    """:func:`run_etl` over the original exports: JSON-array files and two CSV exports."""
+    spark = store.spark
+    return run_etl(store, scan_json_records(spark, wiki_json), scan_catalog_csv(spark, catalog_csv),
+                   scan_ratings_csv(spark, ratings_csv), run_id)
+
+
 # ---------------------------------------------------------------- jobs
 
 def movies_etl_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The whole reload run into a new table folder; returns the movies rows."""
     store = TableStore(spark, fresh_dir(spark, "movies-etl"))
-    return run_etl(spark, folder, store)
+    return run_etl_from_tables(spark, folder, store)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and seconds per table written by one reload run."""
     store = TableStore(spark, fresh_dir(spark, "movies-etl"))
-    run_etl(spark, folder, store, run_id="audit")
+    run_etl_from_tables(spark, folder, store, run_id="audit")
     return store.read(AUDIT).where(F.col("run_id") == "audit").drop("run_id")
 
 
@@ -118,7 +120,7 @@ def load_ratings(spark: SparkSession, source_path: str, target_root: str, files_
     files = spark.read.schema(RATINGS_SCHEMA).parquet(source_path).inputFiles()
     load = ChunkedLoad(spark, f"{target_root}/{RATINGS}", f"{target_root}/{RATINGS}_ledger", RATINGS_SCHEMA)
     report = load.run(files, files_per_chunk=files_per_chunk, max_chunks=max_chunks)
-    record_audit(TableStore(spark, target_root), [report], run_id="chunked")
+    TableStore(spark, target_root).append(AUDIT, audit_rows(spark, [report], run_id="chunked"))
     return load, report
 
 

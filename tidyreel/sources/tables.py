@@ -52,8 +52,7 @@ def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False)
     A JSON-array file is read whole (one task per file, so scale comes from
     many files) and exploded with each element's position. With
     ``json_lines`` every line is one record and the file stays splittable;
-    ``src_pos`` then orders lines within the file but need not be dense
-    (it assumes fewer than 2^26 lines per split).
+    ``src_pos`` then orders lines within the file but need not be dense.
     A file that is not a valid JSON array yields one record holding the whole
     text, which the record parser marks invalid.
     """
@@ -64,15 +63,16 @@ def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False)
             F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("record"))
         # Lines are numbered within their file split (a group no larger than
-        # one split), then placed after the split's byte offset.
+        # one split), then placed after the split's byte offset. A line takes
+        # at least one byte, so positions of two splits never meet.
         split = Window.partitionBy("src_file", "block").orderBy("row")
         numbered = lines.withColumn("n", F.row_number().over(split) - 1)
-        return numbered.select("src_file", (F.col("block") * F.lit(1 << 26) + F.col("n")).alias("src_pos"),
+        return numbered.select("src_file", (F.col("block") + F.col("n")).alias("src_pos"),
                                "record")
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("value").alias("text"))
-    elements = F.expr("try_cast(try_parse_json(text) as array<variant>)")
+    elements = F.expr("from_json(text, 'array<variant>')")
     exploded = files.select("src_file", "text", elements.alias("items"))
     good = exploded.where(F.col("items").isNotNull()).select(
         "src_file", F.posexplode("items").alias("src_pos", "item"))
