@@ -294,7 +294,7 @@ def tokenized(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(pieces.value)
         for batch in batches:
-            for first, data, offsets in words.text_slices(_led_by_space(batch.column("text"))):
+            for first, data, offsets in words.text_slices(_led_by_space(batch.column("text")), 2 << 20):
                 ids, bounds = encoder.encode(data, offsets)
                 restored, ends = encoder.pieces.decode(ids, bounds)
                 text = pa.Array.from_buffers(pa.string(), len(ends) - 1,
