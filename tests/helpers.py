@@ -26,6 +26,6 @@ def rows(df) -> list:
 
 def duck_rows(folder: str, sql: str) -> list:
     con = duckdb.connect()
-    for t in ["wiki_records", "catalog_movies", "movie_ratings"]:
+    for t in ["wiki_records", "catalog_movies", "movie_ratings", "rating_deliveries"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return sorted((tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)

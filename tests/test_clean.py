@@ -77,27 +77,20 @@ def test_pivot_counts_null_vs_fill(spark):
 
 def test_exact_quantiles_match_brute_force(spark):
     import random
-    from tidyreel.operators.quantiles import exact_quantiles
+    from tidyreel.operators.quantiles import column_quantiles
     random.seed(5)
-    data = [("a", float(random.randint(0, 50))) for _ in range(3000)] + [("b", float(x)) for x in (1, 2, 3, 10)]
-    data += [("c", 7.0), ("a", None)]
-    df = spark.createDataFrame(data, "k string, x double")
+    columns = {"few": [float(random.randint(0, 50)) for _ in range(20000)],
+               "many": [random.random() for _ in range(20000)],
+               "short": [1.0, 2.0, 3.0, 10.0] + [None] * 19996,
+               "one": [7.0] + [None] * 19999, "none": [None] * 20000}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_quantiles(df, "k", "x", probs)
-    for k in "abc":
-        xs = sorted(x for kk, x in data if kk == k and x is not None)
-        for p in probs:
+    # The coarse sketch makes wide brackets that may miss; the result must not change.
+    for accuracy in (1000, 5):
+        got, _ = column_quantiles(df, list(columns), probs, accuracy)
+        assert {c for c, _ in got} == set(columns) - {"none"}
+        for c, p in got:
+            xs = sorted(x for x in columns[c] if x is not None)
             pos = p * (len(xs) - 1)
             lo, hi = int(pos // 1), -int(-pos // 1)
-            assert got[(k, p)] == xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
-
-
-def test_quantile_paths_agree(spark):
-    import random
-    from tidyreel.operators.quantiles import bracketed_quantiles, selected_quantiles
-    random.seed(11)
-    data = [("a", float(random.randint(0, 100000))) for _ in range(20000)] + [("b", 1.0), ("b", 2.0)]
-    df = spark.createDataFrame(data, "k string, x double")
-    probs = [0.25, 0.5, 0.75]
-    fast = bracketed_quantiles(df, "k", "x", probs)
-    assert fast is not None and fast == selected_quantiles(df, "k", "x", probs)
+            assert got[(c, p)] == xs[lo] + (pos - lo) * (xs[hi] - xs[lo])

@@ -1,10 +1,12 @@
 """Table lifecycle: create, replace, clear, upsert, chunked and incremental loads."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
-from tidyreel.sinks.ledger import ChunkedLoad, IncrementalCounts
+from tidyreel.sinks.ledger import ChunkedLoad, IncrementalCounts, chunks_of, input_files
 from tidyreel.sinks.tables import TableExistsError, TableStore
 from tidyreel.sources.tables import RATINGS_SCHEMA
 
@@ -76,19 +78,30 @@ def test_upsert_replaces_matched_keys_null_safe(spark, scratch):
 def _ratings_files(spark, scratch, data_dir, parts=4):
     src = f"{scratch}/source"
     spark.read.parquet(f"{data_dir}/sf0.001/movie_ratings.parquet").repartition(parts).write.parquet(src)
-    return src, spark.read.parquet(src).inputFiles()
+    return src
 
 
 def test_chunked_load_resumes_without_reloading(spark, scratch, data_dir):
-    src, files = _ratings_files(spark, scratch, data_dir)
+    src = _ratings_files(spark, scratch, data_dir)
+    two_files = 2 * max(size for _, size in input_files(spark, src))
     load = ChunkedLoad(spark, f"{scratch}/ratings", f"{scratch}/ledger", RATINGS_SCHEMA)
-    load.run(files, max_chunks=2)
-    assert len(load.ledger.entries()) == 2
-    report = load.run(files)
-    load.run(files)
+    load.run(src, two_files, max_chunks=1)
+    assert len(load.ledger.entries()) == 1
+    # A file that sorts before all others arrives between the stop and the restart.
+    extra = f"{scratch}/extra"
+    spark.createDataFrame([(1, 2, 3.0, 4)], RATINGS_SCHEMA).coalesce(1).write.parquet(extra)
+    shutil.copy(input_files(spark, extra)[0][0].removeprefix("file:"), f"{src}/a-first.parquet")
+    report = load.run(src, two_files)
+    load.run(src, two_files)
     expected = rows(spark.read.parquet(src))
     assert rows(load.read()) == expected and report.rows_loaded == len(expected)
-    assert len(load.ledger.entries()) == len(files)
+    assert len(load.ledger.entries()) == 3
+
+
+def test_chunks_hold_files_up_to_a_size():
+    files = [("a", 4), ("b", 5), ("c", 20), ("d", 1), ("e", 0)]
+    assert chunks_of(files, 10) == [["a", "b"], ["c"], ["d", "e"]]
+    assert chunks_of([], 10) == []
 
 
 def test_incremental_counts_equal_full_recount(spark, scratch, data_dir):
@@ -121,9 +134,9 @@ def test_validation_jobs_write_both_outputs(spark, data_dir):
 
 def test_restartable_ratings_load_reports_rows(spark, scratch, data_dir):
     from tidyreel.plans import loads
-    src, files = _ratings_files(spark, scratch, data_dir, parts=3)
+    src = _ratings_files(spark, scratch, data_dir, parts=3)
     target = f"{scratch}/target"
-    loads.load_ratings(spark, src, target, max_chunks=1)
+    loads.load_ratings(spark, src, target, chunk_bytes=1, max_chunks=1)
     load, report = loads.load_ratings(spark, src, target)
     total = spark.read.parquet(src).count()
     assert report.rows_loaded == total and load.read().count() == total

@@ -11,6 +11,7 @@ from __future__ import annotations
 WIKI_TABLE = "wiki_records"
 CATALOG_TABLE = "catalog_movies"
 RATINGS_TABLE = "movie_ratings"
+DELIVERIES_TABLE = "rating_deliveries"
 
 # Record filter: a film record has one of these director keys, has the link
 # key, and has none of the series keys.

@@ -2,221 +2,115 @@
 
 Spark's exact ``percentile`` keeps a counter per distinct value and merges
 them in a single task; for a high-cardinality column that task holds the
-whole column. Here the selection is distributed:
+whole column. Here the work is cut down first and then spread:
 
-1. count each distinct (column, value) pair — a combining aggregate;
-2. range-partition those pairs by (column, value) and checkpoint them, so
-   every partition holds a contiguous, fixed slice of the sorted values;
-3. per partition, total the counts — one small row per partition reaches
-   the driver, which turns them into rank offsets;
-4. only the partitions that contain a wanted rank are read again, with a
-   running sum of counts inside each, to pick the values at those ranks.
+1. a mergeable approximate-quantile sketch brackets each wanted rank between
+   two values;
+2. one aggregate counts how many values lie below and inside each bracket;
+3. the values inside the brackets, a small share of the rows, are counted per
+   distinct value and range-partitioned, and the wanted ranks are read from
+   the few partitions that hold them.
 
 The quantile is the linear interpolation between the values at ranks
 floor(p(n-1)) and ceil(p(n-1)), 0-based, as in the exact ``percentile``.
-
-A faster path is tried first: a mergeable approximate-quantile sketch
-brackets each wanted rank between two values, one aggregate counts exactly
-how many values fall below and inside each bracket, and, when every bracket
-really holds its rank and holds few values, only those values are
-collected. Otherwise the distributed selection above runs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyreel.session import shared_dir
 
-ROWS_PER_PARTITION = 1_000_000
-
-
-def _interpolate(n: int, p: float, at_rank) -> float:
-    pos = p * (n - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    return at_rank(lo) + (pos - lo) * (at_rank(hi) - at_rank(lo))
-
-
-def bracketed_quantiles(long_df: DataFrame, key: str, value: str, probs: Sequence[float],
-                        accuracy: int = 1000, max_values: int = 200_000) -> dict | None:
-    """The sketch-bracketed fast path; ``None`` when a bracket misses or is too wide."""
-    base = long_df.where(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("_x"))
-    eps = 2.0 / accuracy
-    qs = sorted({0.0, 1.0} | {min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    sketch = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
-                                   F.percentile_approx("_x", qs, accuracy).alias("q")).collect()
-    brackets = []
-    for r in sketch:
-        bounds = dict(zip(qs, r["q"]))
-        for p in probs:
-            lo_q, hi_q = min(1.0, max(0.0, p - eps)), min(1.0, max(0.0, p + eps))
-            if r["n"] <= accuracy:
-                lo_q, hi_q = 0.0, 1.0
-            brackets.append((r[key], p, r["n"], bounds[lo_q], bounds[hi_q]))
-    if not brackets:
-        return {}
-    inside = [(F.col(key) == F.lit(k)) & (F.col("_x") >= F.lit(a)) & (F.col("_x") <= F.lit(b))
-              for k, _, _, a, b in brackets]
-    below = [(F.col(key) == F.lit(k)) & (F.col("_x") < F.lit(a)) for k, _, _, a, b in brackets]
-    counts = base.agg(*[F.count_if(c).alias(f"b{i}") for i, c in enumerate(below)],
-                      *[F.count_if(c).alias(f"i{i}") for i, c in enumerate(inside)]).collect()[0]
-    for i, (k, p, n, a, b) in enumerate(brackets):
-        pos = p * (n - 1)
-        lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-        if not (counts[f"b{i}"] <= lo_rank and hi_rank < counts[f"b{i}"] + counts[f"i{i}"]):
-            return None
-    tags = F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(inside)])
-    cand = (base.select("_x", F.explode(tags).alias("_b")).where(F.col("_b").isNotNull())
-            .groupBy("_b", "_x").agg(F.count(F.lit(1)).alias("_c")).limit(max_values + 1).collect())
-    if len(cand) > max_values:
-        return None
-    per_bracket: dict = {}
-    for r in cand:
-        per_bracket.setdefault(r["_b"], []).append((r["_x"], r["_c"]))
-    result = {}
-    for i, (k, p, n, a, b) in enumerate(brackets):
-        values = sorted(per_bracket.get(i, []))
-        start = counts[f"b{i}"]
-
-        def at_rank(rank, values=values, start=start):
-            seen = start
-            for x, c in values:
-                if rank < seen + c:
-                    return float(x)
-                seen += c
-            raise ValueError("rank outside bracket")
-        result[(k, p)] = _interpolate(n, p, at_rank)
-    return result
-
 
-def exact_quantiles(long_df: DataFrame, key: str, value: str, probs: Sequence[float]) -> dict:
-    """``{(key, p): quantile}`` for every key of a long ``(key, value)`` table.
+def values_at_ranks(rows: DataFrame, key: str, value: str, ranks: Mapping) -> dict:
+    """``{(key, rank): value}`` for the 0-based ranks wanted of each key's sorted values.
 
-    NULL values are ignored; a key without values gets no entry.
+    Equal values are counted before the shuffle. Per range partition and key
+    one total reaches the driver; only partitions holding a wanted rank are
+    read again.
     """
-    fast = bracketed_quantiles(long_df, key, value, probs)
-    if fast is not None:
-        return fast
-    return selected_quantiles(long_df, key, value, probs)
-
-
-def selected_quantiles(long_df: DataFrame, key: str, value: str, probs: Sequence[float]) -> dict:
-    """The distributed selection over range-partitioned value counts."""
-    spark = long_df.sparkSession
-    shared_dir(spark)
-    pairs = (long_df.where(F.col(value).isNotNull()).groupBy(key, value)
-             .agg(F.count(F.lit(1)).alias("_c")))
-    distinct = pairs.count()
-    if distinct == 0:
+    shared_dir(rows.sparkSession)
+    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(key, value).checkpoint().withColumn("_pid", F.spark_partition_id())
+    blocks = ranged.groupBy(key, "_pid").agg(F.sum("_c").alias("total")).orderBy(key, "_pid").collect()
+    wanted, start = [], {}
+    for b in blocks:
+        first = start.get(b[key], 0)
+        start[b[key]] = first + b["total"]
+        wanted += [(b[key], b["_pid"], rank, rank - first) for rank in ranks.get(b[key], ())
+                   if first <= rank < first + b["total"]]
+    if not wanted:
         return {}
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(distinct / ROWS_PER_PARTITION))
-    ranged = pairs.repartitionByRange(parts, key, value).sortWithinPartitions(key, value).checkpoint()
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
-    stats = (ranged.groupBy("_pid", key).agg(F.sum("_c").alias("total"), F.min(value).alias("lo"))
-             .collect())
-    per_key: dict = {}
-    for r in stats:
-        per_key.setdefault(r[key], []).append((r["lo"], r["_pid"], r["total"]))
-    wanted: dict = {}
-    for k, blocks in per_key.items():
-        blocks.sort(key=lambda b: b[0])
-        n = sum(b[2] for b in blocks)
-        offsets, start = [], 0
-        for lo, pid, total in blocks:
-            offsets.append((pid, start, start + total))
-            start += total
-        for p in probs:
-            pos = p * (n - 1)
-            for rank in {math.floor(pos), math.ceil(pos)}:
-                pid, base, _ = next(o for o in offsets if o[1] <= rank < o[2])
-                wanted[(k, rank)] = (pid, base)
-    pids = sorted({pid for pid, _ in wanted.values()})
-    window = Window.partitionBy("_pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = (ranged.where(F.col("_pid").isin(pids))
-             .withColumn("_cum", F.sum("_c").over(window)))
-    conds = [(F.col(key) == F.lit(k)) & (F.col("_pid") == pid)
-             & (F.col("_cum") - F.col("_c") <= F.lit(rank - base)) & (F.lit(rank - base) < F.col("_cum"))
-             for (k, rank), (pid, base) in wanted.items()]
-    hit = F.lit(False)
-    for c in conds:
-        hit = hit | c
-    rows = local.where(hit).select(key, value, "_pid", "_cum", "_c").collect()
-    at_rank = {}
-    for (k, rank), (pid, base) in wanted.items():
-        r = next(x for x in rows if x[key] == k and x["_pid"] == pid
-                 and x["_cum"] - x["_c"] <= rank - base < x["_cum"])
-        at_rank[(k, rank)] = float(r[value])
-    result = {}
-    for k, blocks in per_key.items():
-        n = sum(b[2] for b in blocks)
-        for p in probs:
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            result[(k, p)] = at_rank[(k, lo)] + (pos - lo) * (at_rank[(k, hi)] - at_rank[(k, lo)])
-    return result
+    window = Window.partitionBy("_pid", key).orderBy(value)
+    placed = (ranged.where(F.col("_pid").isin(sorted({pid for _, pid, _, _ in wanted})))
+              .withColumn("_end", F.sum("_c").over(window)))
+    hits = F.array(*[F.when((F.col(key) == k) & (F.col("_pid") == pid) & (F.col("_end") > offset)
+                            & (F.col("_end") - F.col("_c") <= offset), F.lit(rank)) for k, pid, rank, offset in wanted])
+    found = placed.select(key, value, F.explode(F.array_compact(hits)).alias("rank")).collect()
+    return {(r[key], r["rank"]): r[value] for r in found}
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                     accuracy: int = 1000, max_values: int = 200_000, extra_aggs: Sequence = ()) -> tuple:
-    """Exact quantiles of several columns of a wide table, plus extra aggregates.
-
-    Same bracketing as :func:`bracketed_quantiles`, but the sketches come
-    from one aggregate over the wide rows (together with ``extra_aggs``),
-    avoiding a long-form explode and a shuffle. Returns
-    ``({(column, p): quantile}, extra_row)``; falls back to the distributed
-    selection when a bracket misses or holds too many values.
+                     accuracy: int = 1000, extra_aggs: Sequence = ()) -> tuple:
+    """Exact quantiles of several numeric columns, plus extra aggregates of the same scan.
+
+    Returns ``({(column, p): quantile}, extra_row)``; NULLs are ignored and a
+    column without values has no entry. ``accuracy`` sets the size of the
+    sketches and with it the width of the brackets, never the result.
     """
     eps = 2.0 / accuracy
-    qs = sorted({0.0, 1.0} | {min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
+    cuts = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
     xs = {c: F.col(f"`{c}`").cast("double") for c in columns}
     first = df.agg(*extra_aggs, *[F.count(x).alias(f"_n{i}") for i, x in enumerate(xs.values())],
-                   *[F.percentile_approx(x, qs, accuracy).alias(f"_q{i}") for i, x in enumerate(xs.values())]
+                   *[F.percentile_approx(x, cuts, accuracy).alias(f"_q{i}") for i, x in enumerate(xs.values())]
                    ).collect()[0]
     brackets = []
     for i, c in enumerate(columns):
-        n = first[f"_n{i}"]
-        if not n:
-            continue
-        bounds = dict(zip(qs, first[f"_q{i}"]))
-        for p in probs:
-            lo_q, hi_q = (0.0, 1.0) if n <= accuracy else (max(0.0, p - eps), min(1.0, p + eps))
-            brackets.append((c, p, n, bounds[lo_q], bounds[hi_q]))
-    result: dict = {}
-    if brackets:
-        inside = [(xs[c] >= F.lit(a)) & (xs[c] <= F.lit(b)) for c, _, _, a, b in brackets]
-        below = [xs[c] < F.lit(a) for c, _, _, a, b in brackets]
-        counts = df.agg(*[F.count_if(x).alias(f"b{i}") for i, x in enumerate(below)],
-                        *[F.count_if(x).alias(f"i{i}") for i, x in enumerate(inside)]).collect()[0]
-        ok = all(counts[f"b{i}"] <= math.floor(p * (n - 1)) and math.ceil(p * (n - 1)) < counts[f"b{i}"] + counts[f"i{i}"]
-                 for i, (c, p, n, a, b) in enumerate(brackets))
-        cand = []
-        if ok:
-            tags = F.array(*[F.when(cond, F.struct(F.lit(i).alias("b"), xs[c].alias("x")))
-                             for i, (cond, (c, *_)) in enumerate(zip(inside, brackets))])
-            cand = (df.select(F.explode(tags).alias("t")).where(F.col("t").isNotNull())
-                    .groupBy(F.col("t.b").alias("_b"), F.col("t.x").alias("_x"))
-                    .agg(F.count(F.lit(1)).alias("_c")).limit(max_values + 1).collect())
-            ok = len(cand) <= max_values
-        if not ok:
-            long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), x.alias("v"))
-                                                 for c, x in xs.items()])).alias("s")).select("s.*")
-            return selected_quantiles(long, "k", "v", probs), first
-        per_bracket: dict = {}
-        for r in cand:
-            per_bracket.setdefault(r["_b"], []).append((r["_x"], r["_c"]))
-        for i, (c, p, n, a, b) in enumerate(brackets):
-            values, start = sorted(per_bracket.get(i, [])), counts[f"b{i}"]
-
-            def at_rank(rank, values=values, start=start):
-                seen = start
-                for x, cnt in values:
-                    if rank < seen + cnt:
-                        return float(x)
-                    seen += cnt
-                raise ValueError("rank outside bracket")
-            result[(c, p)] = _interpolate(n, p, at_rank)
+        bounds = dict(zip(cuts, first[f"_q{i}"] or []))
+        brackets += [(c, p, p * (first[f"_n{i}"] - 1), bounds[max(0.0, p - eps)], bounds[min(1.0, p + eps)])
+                     for p in probs if bounds]
+    if not brackets:
+        return {}, first
+    below = [F.count_if(xs[c] < lo).alias(f"below{i}") for i, (c, _, _, lo, _) in enumerate(brackets)]
+    inside = [F.count_if(xs[c].between(lo, hi)).alias(f"inside{i}") for i, (c, _, _, lo, hi) in enumerate(brackets)]
+    counts = df.agg(*below, *inside).collect()[0]
+    members, ranks, skipped = [], {}, {}
+    for i, (c, _, place, lo, hi) in enumerate(brackets):
+        before = counts[f"below{i}"]
+        holds = before <= math.floor(place) and math.ceil(place) < before + counts[f"inside{i}"]
+        # A bracket that misses its rank gives way to the whole column.
+        chosen = xs[c].between(lo, hi) if holds else xs[c].isNotNull()
+        skipped[i] = before if holds else 0
+        members.append(F.when(chosen, F.struct(F.lit(i).alias("bracket"), xs[c].alias("x"))))
+        ranks[i] = {math.floor(place) - skipped[i], math.ceil(place) - skipped[i]}
+    rows = df.select(F.explode(F.array_compact(F.array(*members))).alias("m")).select("m.*")
+    at = values_at_ranks(rows, "bracket", "x", ranks)
+    result = {}
+    for i, (c, p, place, _, _) in enumerate(brackets):
+        low, high = (at[(i, f(place) - skipped[i])] for f in (math.floor, math.ceil))
+        result[(c, p)] = low + (place - math.floor(place)) * (high - low)
     return result, first
+
+
+def group_quantiles(df: DataFrame, key: str, value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one column per entry ``{name: p}``.
+
+    Equal values are counted before the shuffle and placed by a running sum,
+    which spills, so no group has to fit in memory. Groups without values
+    have no row.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = counts.select(key, value, "_c", F.sum("_c").over(Window.partitionBy(key).orderBy(value)).alias("_end"),
+                           F.sum("_c").over(Window.partitionBy(key)).alias("_rows"))
+    aggs = []
+    for name, p in probs.items():
+        place = (F.col("_rows") - 1) * F.lit(float(p))
+        low, high = (F.max(F.when((F.col("_end") > rank) & (F.col("_end") - F.col("_c") <= rank), F.col(value)))
+                     for rank in (F.floor(place), F.ceil(place)))
+        share = F.max(place - F.floor(place))
+        aggs.append(F.when(share == 0, low).otherwise((1 - share) * low + share * high).alias(name))
+    return placed.groupBy(key).agg(*aggs)

@@ -8,8 +8,12 @@ converted, because the adult filter runs before the typed projection.
 
 from __future__ import annotations
 
+import ast
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidyreel import config
 from tidyreel.functions import text as tx
@@ -18,6 +22,9 @@ from tidyreel.session import fresh_dir
 from tidyreel.sources.tables import read_catalog
 
 ADULT_VALUES = ["True", "False"]
+LIST_COLUMNS = ["genres", "production_companies", "production_countries", "spoken_languages", "belongs_to_collection"]
+ITEM_CODES = ["id", "iso_3166_1", "iso_639_1"]
+ITEMS = T.ArrayType(T.StructType([T.StructField("code", T.StringType()), T.StructField("name", T.StringType())]))
 CODED_COLUMNS = ["adult", "video", "status", "original_language"]
 CLEAN_CATALOG_COLUMNS = [c for c in config.CATALOG_COLUMNS if c != "adult"]
 
@@ -114,10 +121,13 @@ def catalog_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids found in several rows: how many rows and how many distinct full rows.
 
-    Two aggregates: full rows are first counted per distinct row (NULL equal
-    to NULL), then rolled up per id, so no group is ever collected.
+    Only rows of repeated ids are compared in full. They are counted per
+    distinct row first (NULL equal to NULL), then per id, so no group is ever
+    collected.
     """
     catalog = read_catalog(spark, folder)
+    repeated = catalog.groupBy(F.col("id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    catalog = catalog.join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
     per_row = catalog.groupBy(*catalog.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_id = per_row.groupBy("id").agg(F.sum("copies").cast("bigint").alias("n"),
                                        F.count(F.lit(1)).alias("distinct_rows"))
@@ -161,6 +171,46 @@ def catalog_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"))
 
 
+def _items(text: str) -> list[dict] | None:
+    """``code`` and ``name`` of each dict in a Python-source text; None when it is not a dict or a list of dicts."""
+    try:
+        value = ast.literal_eval(text.strip())
+    except (ValueError, SyntaxError, MemoryError, RecursionError):
+        return None
+    dicts = [value] if isinstance(value, dict) else value
+    if not isinstance(dicts, list) or not all(isinstance(d, dict) for d in dicts):
+        return None
+    codes = [next((d[k] for k in ITEM_CODES if d.get(k) is not None), None) for d in dicts]
+    return [{"code": None if code is None else str(code), "name": None if d.get("name") is None else str(d["name"])}
+            for code, d in zip(codes, dicts)]
+
+
+@F.pandas_udf(ITEMS)
+def listed_items(texts: pd.Series) -> pd.Series:
+    """Items of list-of-dict texts. Quotes and escapes follow Python, which no built-in function reads."""
+    return texts.map(_items, na_action="ignore")
+
+
+def write_list_items(catalog: DataFrame, items_path: str, quarantine_path: str) -> None:
+    """Write the distinct items of the list columns, and aside the texts that cannot be read."""
+    fields = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in LIST_COLUMNS]))
+    texts = catalog.where(F.col("adult") == "False").select("id", fields).where(F.col("text").isNotNull())
+    read = texts.withColumn("items", listed_items("text"))
+    (read.select("id", "field", F.inline("items")).distinct().select("id", "field", "code", "name")
+     .write.parquet(items_path))
+    read.where(F.col("items").isNull()).select("id", "field", "text").write.parquet(quarantine_path)
+
+
+def catalog_list_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per film and genre, company, country, language or collection, with its code and name.
+
+    Texts that cannot be read are written aside with their id and field.
+    """
+    root = fresh_dir(spark, "catalog-items")
+    write_list_items(read_catalog(spark, folder), f"{root}/items", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/items")
+
+
 def approx_popularity_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Deciles of popularity over the clean catalog, from a mergeable sketch."""
     typed = clean_catalog(spark, folder)

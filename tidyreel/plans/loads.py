@@ -16,7 +16,7 @@ from tidyreel.operators import records
 from tidyreel.plans import catalog as catalog_plan
 from tidyreel.plans import movies as movies_plan
 from tidyreel.session import fresh_dir, table_path
-from tidyreel.sinks.ledger import ChunkedLoad
+from tidyreel.sinks.ledger import CHUNK_BYTES, ChunkedLoad
 from tidyreel.sinks.tables import LoadReport, TableExistsError, TableStore
 from tidyreel.sources.tables import (RATINGS_SCHEMA, read_catalog, read_ratings, read_wiki_records, scan_catalog_csv,
                                      scan_json_records, scan_ratings_csv)
@@ -109,7 +109,7 @@ def replace_movies_table(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(MOVIES)
 
 
-def load_ratings(spark: SparkSession, source_path: str, target_root: str, files_per_chunk: int = 1,
+def load_ratings(spark: SparkSession, source_path: str, target_root: str, chunk_bytes: int = CHUNK_BYTES,
                  max_chunks: int | None = None) -> tuple[ChunkedLoad, LoadReport]:
     """Append the ratings files to ``target_root/ratings`` in restartable chunks.
 
@@ -117,9 +117,8 @@ def load_ratings(spark: SparkSession, source_path: str, target_root: str, files_
     appends an audit row (rows the table holds, seconds of this call) to
     ``target_root/load_audit``.
     """
-    files = spark.read.schema(RATINGS_SCHEMA).parquet(source_path).inputFiles()
     load = ChunkedLoad(spark, f"{target_root}/{RATINGS}", f"{target_root}/{RATINGS}_ledger", RATINGS_SCHEMA)
-    report = load.run(files, files_per_chunk=files_per_chunk, max_chunks=max_chunks)
+    report = load.run(source_path, chunk_bytes, max_chunks)
     TableStore(spark, target_root).append(AUDIT, audit_rows(spark, [report], run_id="chunked"))
     return load, report
 

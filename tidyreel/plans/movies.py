@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel import config
-from tidyreel.operators import clean, profile, records, reshape
+from tidyreel.functions import json_values as jv
+from tidyreel.functions import text as tx
+from tidyreel.operators import clean, normalize, profile, quantiles, records, reshape
 from tidyreel.plans import catalog as catalog_plan
 from tidyreel.plans import ratings as ratings_plan
 from tidyreel.plans import wiki as wiki_plan
@@ -159,30 +161,76 @@ def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(F.explode(F.array(*[F.col(n) for n in RECONCILED_FIELDS])).alias("r")).select("r.*")
 
 
-def source_pair_density(spark: SparkSession, folder: str, box_office_cap: float | None = None) -> DataFrame:
-    """2-D bin counts comparing the two sources' runtime, budget, revenue and year.
-
-    With ``box_office_cap``, the revenue measure only counts pairs whose
-    encyclopedia box office is below the cap (a closer look that leaves out
-    the few very large values).
-    """
-    pairs = _pairs(spark, folder)
-
+def source_pair_density(spark: SparkSession, folder: str) -> DataFrame:
+    """2-D bin counts comparing the two sources' runtime, budget, revenue and year."""
     def z(c: str) -> Column:
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
-    measures = {
+    def year(c: str) -> Column:
+        return F.year(c).cast("double")
+
+    return profile.pair_density(_pairs(spark, folder), {
         "runtime": (z("running_time"), z("runtime"), 10.0),
         "budget": (z("budget_wiki"), z("budget_kaggle"), 1e7),
         "revenue": (z("box_office"), z("revenue"), 1e7),
-    }
-    density = profile.pair_density(pairs, {k: v for k, v in measures.items() if k != "revenue"})
-    capped = pairs if box_office_cap is None else pairs.where(F.col("box_office") < box_office_cap)
-    density = density.unionByName(profile.pair_density(capped, {"revenue": measures["revenue"]}))
-    years = pairs.where(F.col("release_date_wiki").isNotNull() & F.col("release_date_kaggle").isNotNull())
-    year_density = profile.pair_density(years, {"release_year": (
-        F.year("release_date_wiki").cast("double"), F.year("release_date_kaggle").cast("double"), 1.0)})
-    return density.unionByName(year_density)
+        "release_year": (year("release_date_wiki"), year("release_date_kaggle"), 1.0),
+    })
+
+
+def revenue_ratio_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of catalog revenue over encyclopedia box office, per order of magnitude of the box office.
+
+    Over the joined pairs where both are above 0. ``size`` is the power of
+    ten at or below the box office: 6 for one million up to ten million.
+    """
+    pairs = _pairs(spark, folder).where((F.col("box_office") > 0) & (F.col("revenue") > 0))
+    size = F.floor(F.log10("box_office"))
+    # The logarithm of a value just below a power of ten may round up to it.
+    size = F.when(F.col("box_office") < F.pow(F.lit(10.0), size), size - 1).otherwise(size)
+    ratios = pairs.select(size.cast("int").alias("size"), (F.col("revenue") / F.col("box_office")).alias("ratio"))
+    quartiles = quantiles.group_quantiles(ratios, "size", "ratio", {"ratio_25": 0.25, "ratio_50": 0.5, "ratio_75": 0.75})
+    counts = ratios.groupBy("size").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(quartiles, "size").select("size", "n", "ratio_25", "ratio_50", "ratio_75")
+
+
+def joined_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of each language and video value among the movies, nulls counted too.
+
+    Shows which source's language serves better and which columns say
+    nothing. A list of languages counts as one value, its JSON text.
+    """
+    language = jv.groupable(records.lookup(F.col("rec"), "Language")).alias("Language")
+    films = wiki_plan.first_film_values(read_wiki_records(spark, folder), language, wiki_plan.release_date_text().alias("date_text"))
+    films = normalize.with_date(films, "date_text", "release_date").select("imdb_id", "Language", "release_date")
+    catalog = catalog_plan.clean_catalog(spark, folder).select("imdb_id", "release_date", "original_language", "video")
+    pairs = clean.keep_unless(joined_pairs(films, catalog), _conflict_col())
+    return profile.value_counts(pairs, ["Language", "original_language", "video"], include_nulls=True)
+
+
+def match_films_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog films that share title and year, give or take one, with films the join by imdb id loses.
+
+    One row per encyclopedia record and matching catalog id. Titles compare
+    without case and outer or repeated white space. Records whose imdb id is
+    missing or unknown to the catalog are the lost ones.
+    """
+    def title_key(title: Column) -> Column:
+        return F.lower(F.trim(F.regexp_replace(title, r"(?U)\s+", " ")))
+
+    catalog = read_catalog(spark, folder).where(F.col("adult") == "False")
+    rec = F.col("rec")
+    films = records.filter_by_keys(records.valid_records(read_wiki_records(spark, folder)), any_of=config.DIRECTOR_KEYS,
+                                   none_of=config.SERIES_KEYS)
+    films = films.select(*wiki_plan.ORDER, wiki_plan.imdb_id_of(rec).alias("imdb_id"),
+                         jv.string_value(records.lookup(rec, "title")).alias("title"), records.lookup(rec, "year").alias("year"))
+    lost = films.join(catalog.select("imdb_id").where(F.col("imdb_id").isNotNull()).distinct(), "imdb_id", "left_anti")
+    year = F.when(jv.value_type(F.col("year")) == "number", F.col("year").try_cast("double"))
+    lost = lost.select(*wiki_plan.ORDER, "title", title_key(F.col("title")).alias("key"), year.alias("year"))
+    lost = lost.where((F.col("key") != "") & (F.col("year") == F.floor("year")))
+    lost = lost.withColumn("year", F.explode(F.array(*[F.col("year").try_cast("int") + d for d in (-1, 0, 1)])))
+    released = F.when(tx.is_real_date(F.col("release_date")), F.year(F.try_to_date("release_date", "yyyy-MM-dd")))
+    titles = catalog.select("id", title_key(F.col("title")).alias("key"), released.alias("year")).distinct()
+    return lost.join(titles, ["key", "year"]).select(*wiki_plan.ORDER, "id", "title").distinct()
 
 
 MONEY_SOURCES = ["catalog", "wiki", "wiki_null", "catalog_null"]
@@ -247,11 +295,7 @@ def people_credits(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per release year: films, films with known revenue, total and median revenue."""
-    movies = build_movies(spark, folder).where(F.col("release_date").isNotNull())
-    known = F.when(F.col("revenue") > 0, F.col("revenue"))
-    return movies.groupBy(F.year("release_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_movies"), F.count(known).alias("n_with_revenue"),
-        F.sum(known).alias("total_revenue"), F.percentile(known, 0.5).alias("median_revenue"))
+    return wiki_plan.money_by_year(build_movies(spark, folder), "revenue")
 
 
 def movies_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,9 +314,13 @@ def row_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     for k in config.DIRECTOR_KEYS:
         has_dir = has_dir | records.has_key(F.col("rec"), k)
     film = film & has_dir & records.has_key(F.col("rec"), config.LINK_KEY)
-    first = parsed.agg(F.count(F.lit(1)).alias("raw"), F.count_if("valid").alias("valid"),
-                       F.count_if(F.coalesce(film, F.lit(False))).alias("films")).collect()[0]
-    dedup = wiki_plan.dedupe_wiki_by_imdb(spark, folder).count()
+    film = F.coalesce(film, F.lit(False))
+    imdb_id = wiki_plan.imdb_id_of(F.col("rec"))
+    stages = parsed.select("valid", film.alias("film"), F.when(film, imdb_id).alias("imdb_id"))
+    first = stages.agg(F.count(F.lit(1)).alias("raw"), F.count_if("valid").alias("valid"), F.count_if("film").alias("films"),
+                       F.count_distinct("imdb_id").alias("ids"),
+                       F.count_if(F.col("film") & F.col("imdb_id").isNull()).alias("without_id")).collect()[0]
+    dedup = first["ids"] + min(first["without_id"], 1)  # films without an id form one group
     joined = _pairs(spark, folder).count()
     rows = [("raw", first["raw"]), ("valid", first["valid"]), ("films", first["films"]),
             ("deduplicated", dedup), ("joined", joined)]
@@ -413,3 +461,9 @@ SOURCE_PAIR_DENSITY_SQL = "WITH " + _PAIRS_CTES + ",\ncells AS (" + " UNION ALL
 SELECT measure, CAST(wiki_bin AS DOUBLE) AS wiki_bin, CAST(catalog_bin AS DOUBLE) AS catalog_bin, count(*)::BIGINT AS n
 FROM cells GROUP BY ALL
 """
+
+REVENUE_RATIO_BY_SIZE_SQL = "WITH " + _PAIRS_CTES + """
+SELECT floor(log10(box_office))::INT AS size, count(*)::BIGINT AS n, quantile_cont(revenue / box_office, 0.25) AS ratio_25,
+       quantile_cont(revenue / box_office, 0.5) AS ratio_50, quantile_cont(revenue / box_office, 0.75) AS ratio_75
+FROM pairs WHERE box_office > 0 AND revenue > 0 GROUP BY 1
+"""

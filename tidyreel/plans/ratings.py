@@ -15,15 +15,17 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tidyreel import config
 from tidyreel.functions import text as tx
 from tidyreel.operators import profile, reshape
 from tidyreel.plans import catalog as catalog_plan
-from tidyreel.session import fresh_dir
-from tidyreel.sources.tables import read_catalog, read_ratings
+from tidyreel.session import fresh_dir, shared_dir
+from tidyreel.sources.tables import read_catalog, read_rating_deliveries, read_ratings
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
+SPAN_SECONDS = 30 * 86400
 
 
 def typed_ratings(ratings: DataFrame) -> DataFrame:
@@ -192,10 +194,38 @@ def top_rated_movies(spark: SparkSession, folder: str, n: int = 100, min_ratings
 
 def ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings per UTC calendar year of rating time."""
-    r = typed_ratings(valid_ratings(read_ratings(spark, folder)))
-    return r.groupBy(F.year("rated_at").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"),
-        F.count_distinct("userId").alias("n_users"), F.count_distinct("movieId").alias("n_movies"))
+    rows = typed_ratings(valid_ratings(read_ratings(spark, folder))).withColumn("year", F.year("rated_at"))
+    # One distinct count per aggregate: two in one would copy every row for each.
+    users = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"),
+                                     F.count_distinct("userId").alias("n_users"))
+    return users.join(rows.groupBy("year").agg(F.count_distinct("movieId").alias("n_movies")), "year")
+
+
+def rating_time_gaps(spark: SparkSession, folder: str, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Per user, the longest pause between two ratings and how many ratings arrived out of time order.
+
+    A user's rows are compared within spans of time and blocks of arrival
+    first, and only the ends of spans and blocks with one another, so the
+    rows of a bulk rater spread over many tasks.
+    """
+    rows = valid_ratings(read_rating_deliveries(spark, folder)).select(
+        "userId", "timestamp", "arrival_no", F.floor(F.col("timestamp") / SPAN_SECONDS).alias("span"),
+        F.floor(F.col("arrival_no") / rows_per_block).alias("block"))
+    in_span = Window.partitionBy("userId", "span").orderBy("timestamp")
+    spans = (rows.withColumn("gap", F.col("timestamp") - F.lag("timestamp").over(in_span))
+             .groupBy("userId", "span").agg(F.max("gap").alias("gap"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy("userId").orderBy("span"))
+    gaps = spans.withColumn("pause", pause).groupBy("userId").agg(F.max(F.greatest("gap", "pause")).alias("longest_gap"))
+
+    def earlier(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+
+    blocks = (rows.groupBy("userId", "block").agg(F.max("timestamp").alias("latest"))
+              .select("userId", "block", F.max("latest").over(earlier("userId", "block")).alias("before_block")))
+    in_order = rows.withColumn("before", F.max("timestamp").over(earlier("userId", "block", "arrival_no")))
+    late = F.col("timestamp") < F.greatest("before", "before_block")
+    counts = in_order.join(blocks, ["userId", "block"]).groupBy("userId").agg(F.count_if(late).alias("n_out_of_order"))
+    return gaps.join(counts, "userId")
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +251,9 @@ def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.02,
     own rows only, which by construction are few.
     """
     r = read_ratings(spark, folder).where(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
-    approx = r.groupBy("movieId").agg(F.approx_count_distinct("userId", rsd).alias("estimate"))
+    shared_dir(spark)
+    # Used twice below: kept, so that the sketches are built once.
+    approx = r.groupBy("movieId").agg(F.approx_count_distinct("userId", rsd).alias("estimate")).checkpoint()
     small = approx.where(F.col("estimate") < exact_below).select("movieId")
     exact = (r.join(small, "movieId", "left_semi").groupBy("movieId")
              .agg(F.count_distinct("userId").alias("exact")))
@@ -363,3 +395,10 @@ ORDER BY rank LIMIT 20
 """
 
 RATINGS_AT_VALUE_SQL = "SELECT userId, movieId, rating, timestamp FROM movie_ratings WHERE rating = 1.5"
+
+RATING_TIME_GAPS_SQL = """
+SELECT userId, max(gap) AS longest_gap, count(*) FILTER (WHERE late)::BIGINT AS n_out_of_order
+FROM (SELECT userId, timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) AS gap,
+             timestamp < max(timestamp) OVER (PARTITION BY userId ORDER BY arrival_no
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+      FROM rating_deliveries WHERE """ + _VALID_RATING + ") GROUP BY userId"

@@ -19,13 +19,13 @@ DataFrame; the building blocks take and return DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyreel import config
 from tidyreel.functions import json_values as jv
 from tidyreel.functions import text as tx
-from tidyreel.operators import clean, normalize, records
+from tidyreel.operators import clean, normalize, quantiles, records
 from tidyreel.session import fresh_dir
 from tidyreel.sources.tables import read_wiki_records
 
@@ -62,6 +62,12 @@ def deduplicated_films(raw: DataFrame) -> DataFrame:
     return firsts.select("imdb_id", *ORDER, "rec")
 
 
+def first_film_values(raw: DataFrame, *values: Column) -> DataFrame:
+    """``imdb_id`` and the given values of the first film record per id; only these are shuffled."""
+    fields = films_with_ids(raw).select("imdb_id", *ORDER, *values)
+    return clean.dedupe_keep_first(fields, ["imdb_id"], ORDER)
+
+
 def _keys(canonical: str) -> list[str]:
     """Keys consulted for a canonical key: its aliases by priority, then itself."""
     return [*config.KEY_ALIASES.get(canonical, []), canonical]
@@ -163,14 +169,19 @@ def wiki_money_by_year(spark: SparkSession, folder: str) -> DataFrame:
     with a known box office, and its total and median.
 
     The counterpart of the catalog-side revenue per year, to show where the
-    two sources diverge. The median is exact per year (a year's films are a
-    bounded group).
+    two sources diverge.
     """
-    films = wiki_movies(read_wiki_records(spark, folder)).where(F.col("release_date").isNotNull())
-    known = F.when(F.col("box_office") > 0, F.col("box_office"))
-    return films.groupBy(F.year("release_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_movies"), F.count(known).alias("n_with_box_office"),
-        F.sum(known).alias("total_box_office"), F.percentile(known, 0.5).alias("median_box_office"))
+    return money_by_year(wiki_movies(read_wiki_records(spark, folder)), "box_office")
+
+
+def money_by_year(films: DataFrame, column: str) -> DataFrame:
+    """Per release year: films, films with ``column`` above 0, and its total and exact median."""
+    dated = films.where(F.col("release_date").isNotNull()).select(
+        F.year("release_date").alias("year"), F.when(F.col(column) > 0, F.col(column)).alias("money"))
+    totals = dated.groupBy("year").agg(F.count(F.lit(1)).alias("n_movies"), F.count("money").alias(f"n_with_{column}"),
+                                       F.sum("money").alias(f"total_{column}"))
+    medians = quantiles.group_quantiles(dated, "year", "money", {f"median_{column}": 0.5})
+    return totals.join(medians, "year", "left")
 
 
 def parse_wiki_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,11 +294,9 @@ def parse_running_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def _money_texts(raw: DataFrame) -> DataFrame:
     """``imdb_id, field, text`` for box office and prepared budget texts."""
-    firsts = deduplicated_films(raw)
-    rec = F.col("rec")
-    pairs = F.array(F.struct(F.lit("box_office").alias("field"), box_office_text().alias("text")),
-                    F.struct(F.lit("budget").alias("field"),
-                             tx.budget_text(budget_raw_text()).alias("text")))
+    firsts = first_film_values(raw, box_office_text().alias("box_office"), budget_raw_text().alias("budget"))
+    pairs = F.array(F.struct(F.lit("box_office").alias("field"), F.col("box_office").alias("text")),
+                    F.struct(F.lit("budget").alias("field"), tx.budget_text(F.col("budget")).alias("text")))
     rows = firsts.select("imdb_id", F.explode(pairs).alias("p"))
     return rows.select("imdb_id", F.col("p.field").alias("field"), F.col("p.text").alias("text"))
 
@@ -314,15 +323,13 @@ def unmatched_money_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_date_text(spark: SparkSession, folder: str) -> DataFrame:
     """Release-date texts containing none of the four date forms."""
-    firsts = deduplicated_films(read_wiki_records(spark, folder))
-    texts = firsts.select("imdb_id", release_date_text().alias("text"))
+    texts = first_film_values(read_wiki_records(spark, folder), release_date_text().alias("text")).drop(*ORDER)
     return texts.where(F.col("text").isNotNull() & tx.date_token(F.col("text")).isNull())
 
 
 def unmatched_duration_text(spark: SparkSession, folder: str) -> DataFrame:
     """Running-time texts that do not start with a number of minutes."""
-    firsts = deduplicated_films(read_wiki_records(spark, folder))
-    texts = firsts.select("imdb_id", running_time_text().alias("text"))
+    texts = first_film_values(read_wiki_records(spark, folder), running_time_text().alias("text")).drop(*ORDER)
     starts = tx.contains(F.col("text"), config.MINUTES_PREFIX, ignore_case=True)
     return texts.where(F.col("text").isNotNull() & ~starts)
 
@@ -336,8 +343,7 @@ def running_time_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame
     digits, optional spaces and 'm' (both case-insensitive); ``parsed`` those
     with a match of the duration pattern the running-time parser reads.
     """
-    firsts = deduplicated_films(read_wiki_records(spark, folder))
-    texts = firsts.select(running_time_text().alias("t")).where(F.col("t").isNotNull())
+    texts = first_film_values(read_wiki_records(spark, folder), running_time_text().alias("t")).where(F.col("t").isNotNull())
     t = F.col("t")
     return texts.agg(F.count(F.lit(1)).alias("non_null"),
                      F.count_if(tx.contains(t, config.MINUTES_ONLY, ignore_case=True)).alias("minutes_only"),
@@ -369,29 +375,49 @@ def sparse_column_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields survive the rule that a column at least 90% null is dropped.
 
     Measured over the deduplicated, merged records in long form: one row per
-    record and present non-null key, then one aggregate, so the width of the
-    key vocabulary never becomes the width of a table.
+    record and key, then one aggregate, so the width of the key vocabulary
+    never becomes the width of a table. One more entry per record, without a
+    name, counts the records.
     """
+    def entry(kind: str, name: Column, filled: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), name.alias("column_name"), filled.alias("filled"))
+
     recs = cleaned_records(read_wiki_records(spark, folder))
-    totals = recs.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col("imdb_id").isNull()).alias("null_id"),
-                      F.count_if(F.col("alt_titles").isNull()).alias("null_alt")).collect()[0]
-    rows = totals["rows"]
-    present = (recs.select(F.explode("rec").alias("key", "value"))
-               .groupBy("key").agg(F.count_if(~jv.is_json_null(F.col("value"))).alias("filled")))
-    per_key = present.select(F.col("key").alias("column_name"), F.lit(rows).alias("rows"),
-                             (F.lit(rows) - F.col("filled")).alias("null_count"))
-    fixed = spark.createDataFrame([("imdb_id", rows, totals["null_id"]), ("alt_titles", rows, totals["null_alt"])],
-                                  "column_name string, rows bigint, null_count bigint")
-    report = per_key.unionByName(fixed)
-    report = report.select("column_name", F.col("rows").cast("bigint"), F.col("null_count").cast("bigint"))
+    of_keys = F.transform(F.map_entries("rec"), lambda e: entry("key", e["key"], ~jv.is_json_null(e["value"])))
+    fixed = F.array(entry("record", F.lit(None).cast("string"), F.lit(True)),
+                    *[entry("column", F.lit(c), F.col(c).isNotNull()) for c in ("imdb_id", "alt_titles")])
+    counts = (recs.select(F.inline(F.concat(of_keys, fixed)))
+              .groupBy("kind", "column_name").agg(F.count_if("filled").alias("filled")))
+    # One row per key is left: small enough for a window over all of them.
+    rows = F.max(F.when(F.col("kind") == "record", F.col("filled"))).over(Window.partitionBy(F.lit(1)))
+    report = counts.withColumn("rows", rows).where(F.col("kind") != "record").select(
+        "column_name", "rows", (F.col("rows") - F.col("filled")).alias("null_count"))
     return clean.sparse_report(report, config.SPARSE_NULL_RATIO)
 
 
+def rescrape_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that changed between two scrapes of a film, record by record.
+
+    Shows what is lost by keeping only the first record per imdb id. Aliases
+    are merged first, so a renamed key alone is no change; an absent value and
+    a JSON null are the same.
+    """
+    films = films_with_ids(read_wiki_records(spark, folder)).where(F.col("imdb_id").isNotNull())
+    merged_films = records.merge_key_aliases(films, config.KEY_ALIASES)
+    new = F.transform_values("rec", lambda k, v: jv.json_text(v))
+    scrapes = merged_films.select("imdb_id", *ORDER, new.alias("new"))
+    pairs = scrapes.withColumn("old", F.lag("new").over(Window.partitionBy("imdb_id").orderBy(*ORDER)))
+    fields = F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))).alias("field")
+    values = pairs.where(F.col("old").isNotNull()).select(*ORDER, "imdb_id", "old", "new", fields).select(
+        *ORDER, "field", "imdb_id", F.try_element_at("old", F.col("field")).alias("old_value"),
+        F.try_element_at("new", F.col("field")).alias("new_value"))
+    return values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def wiki_language_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each Language value among deduplicated films; lists as whole values."""
-    firsts = deduplicated_films(read_wiki_records(spark, folder))
-    values = firsts.select(jv.groupable(records.lookup(F.col("rec"), "Language")).alias("value"))
+    language = jv.groupable(records.lookup(F.col("rec"), "Language")).alias("value")
+    values = first_film_values(read_wiki_records(spark, folder), language)
     return values.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -10,8 +10,8 @@ Only ids and counts reach the driver: one row per unit.
 
 from __future__ import annotations
 
-import hashlib
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,8 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("committed_at", T.DoubleType()),
 ])
 
+CHUNK_BYTES = 64 * 1024 ** 3
+
 
 class CommitLedger:
     """Committed unit ids with their row counts, kept under ``path``."""
@@ -53,22 +55,32 @@ class CommitLedger:
          .write.mode("overwrite").parquet(f"{self.path}/{entry_id}.entry"))
 
 
-def _chunk_id(files: Sequence[str]) -> str:
-    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and size of the files under ``path``, by path. Their contents are not read."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    return sorted((r["path"], r["length"]) for r in files.collect())
 
 
-def chunks_of(files: Sequence[str], files_per_chunk: int) -> list[list[str]]:
-    ordered = sorted(files)
-    return [ordered[i:i + files_per_chunk] for i in range(0, len(ordered), files_per_chunk)]
+def chunks_of(files: Sequence[tuple[str, int]], chunk_bytes: int) -> list[list[str]]:
+    """Consecutive files grouped up to ``chunk_bytes``; a larger file is a chunk of its own."""
+    chunks, size = [], 0
+    for path, length in files:
+        if not chunks or size + length > chunk_bytes:
+            chunks.append([])
+            size = 0
+        chunks[-1].append(path)
+        size += length
+    return chunks
 
 
 class ChunkedLoad:
-    """Append a Parquet input to a table chunk by chunk, restartably.
+    """Append Parquet files to a table chunk by chunk, restartably.
 
-    A chunk is a group of input files; its rows go to the table's folder
-    ``chunk=<id>`` with overwrite, so a chunk interrupted midway is simply
-    written again on restart, and a committed chunk is never written twice.
-    Reading the table drops the chunk folder name again.
+    The ledger names the files of every committed chunk; each call forms new
+    chunks of the files it does not name yet, so files that arrive between two
+    calls never move a loaded file into another chunk. A chunk's rows go to a
+    folder of their own, which readers see once the ledger names it. A chunk
+    interrupted midway is therefore written again and counted once.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, ledger_path: str, schema: T.StructType):
@@ -77,36 +89,30 @@ class ChunkedLoad:
         self.ledger = CommitLedger(spark, ledger_path)
         self.schema = schema
 
-    def run(self, source_files: Sequence[str], files_per_chunk: int = 1,
-            max_chunks: int | None = None) -> LoadReport:
-        """Load pending chunks (at most ``max_chunks`` this call)."""
+    def run(self, source_path: str, chunk_bytes: int = CHUNK_BYTES, max_chunks: int | None = None) -> LoadReport:
+        """Load the pending files of ``source_path`` (at most ``max_chunks`` chunks this call)."""
         start = time.time()
-        done = self.ledger.committed()
-        seq = len(done)
-        loaded = 0
-        for files in chunks_of(source_files, files_per_chunk):
-            cid = _chunk_id(files)
-            if cid in done:
-                continue
-            if max_chunks is not None and loaded >= max_chunks:
-                break
-            t = time.time()
-            rows = self.spark.read.schema(self.schema).parquet(*files)
-            rows.write.mode("overwrite").parquet(f"{self.table_path}/chunk={cid}")
-            n = self.spark.read.parquet(f"{self.table_path}/chunk={cid}").count()
-            seq += 1
-            self.ledger.record(cid, seq, n, time.time() - t, "\n".join(files))
-            loaded += 1
-        total = sum(r["rows"] for r in self.ledger.entries())
+        entries = self.ledger.entries()
+        loaded = {path for e in entries for path in e["detail"].split("\n")}
+        total = sum(e["rows"] for e in entries)
+        pending = [f for f in input_files(self.spark, source_path) if f[0] not in loaded]
+        for seq, files in enumerate(chunks_of(pending, chunk_bytes)[:max_chunks], len(entries) + 1):
+            began, chunk = time.time(), uuid.uuid4().hex
+            self.spark.read.schema(self.schema).parquet(*files).write.parquet(self._chunk_path(chunk))
+            rows = self.spark.read.parquet(self._chunk_path(chunk)).count()
+            self.ledger.record(chunk, seq, rows, time.time() - began, "\n".join(files))
+            total += rows
         return LoadReport("ratings", total, time.time() - start)
 
+    def _chunk_path(self, chunk: str) -> str:
+        return f"{self.table_path}/chunk={chunk}"
+
     def read(self) -> DataFrame:
-        committed = self.ledger.committed()
+        """The rows of all committed chunks."""
+        committed = sorted(self.ledger.committed())
         if not committed:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.table_path}/chunk={c}" for c in sorted(committed)]
-        return self.spark.read.schema(self.schema).option("basePath", self.table_path).parquet(*paths) \
-            .select(*[f.name for f in self.schema.fields])
+        return self.spark.read.schema(self.schema).parquet(*[self._chunk_path(c) for c in committed])
 
 
 class IncrementalCounts:

@@ -30,6 +30,9 @@ RATINGS_SCHEMA = T.StructType([
     T.StructField("timestamp", T.LongType()),
 ])
 
+DELIVERIES_SCHEMA = T.StructType([T.StructField("arrival_no", T.LongType()), T.StructField("delivery", T.LongType()),
+                                  *RATINGS_SCHEMA.fields])
+
 
 def read_wiki_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw encyclopedia records: ``src_file, src_pos, record`` (JSON text)."""
@@ -46,6 +49,11 @@ def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RATINGS_SCHEMA).parquet(table_path(folder, config.RATINGS_TABLE))
 
 
+def read_rating_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings with ``arrival_no``, their place in the order of arrival, and the ``delivery`` that brought them."""
+    return spark.read.schema(DELIVERIES_SCHEMA).parquet(table_path(folder, config.DELIVERIES_TABLE))
+
+
 def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     """Records of raw JSON files as ``src_file, src_pos, record``.
 
