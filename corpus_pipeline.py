@@ -16,6 +16,10 @@ from tidyreel.llm import decontamination, exact_duplicates, near_duplicates, qua
 from tidyreel.llm.tables import documents, stored
 from tidyreel.session import table_path
 
+# Near copies share four fifths of their five-word phrases. With 32 bands, a pair at that limit is
+# missed as a candidate with probability 3e-6.
+NEAR_COPIES = near_duplicates.Settings(shingle_words=5, percent=80, bands=32)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -30,7 +34,7 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    return _only(docs, near_duplicates.near_duplicates(docs, NEAR_COPIES).where("kept"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,7 +37,8 @@ def copies(prose, group, count, edits):
         yield " ".join(copy)
 
 
-@pytest.mark.parametrize("settings", [Settings(), Settings(block_documents=8, block_shingles=2000)])
+@pytest.mark.parametrize("settings", [Settings(), Settings(block_documents=8, block_shingles=2000),
+                                      Settings(shingle_words=5, percent=80, bands=32)])
 def test_groups_equal_those_of_all_pairs(spark, prose, odd_texts, settings):
     texts = [prose(s, 5 + s) for s in range(60)] + odd_texts * 2
     for group, count, edits in ((901, 60, 7), (902, 25, 4), (903, 3, 2), (904, 30, 1)):
@@ -49,7 +50,7 @@ def test_groups_equal_those_of_all_pairs(spark, prose, odd_texts, settings):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     docs = docs.withColumns({"component_id": F.lit("clash"), "tile": F.lit(1)})
     got = {r[0]: tuple(r[1:]) for r in near_duplicates(docs, settings).collect()}
-    assert got == expected(rows)
+    assert got == expected(rows, settings.shingle_words, settings.percent)
 
 
 def test_empty_table_and_missing_or_repeated_ids(spark):
