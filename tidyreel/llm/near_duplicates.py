@@ -50,6 +50,9 @@ class Settings:
         return self.bands * self.band_rows
 
 
+#: Parts in which a cluster of more than one block is joined with facts about it.
+SHARES = 256
+
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 
 
@@ -177,6 +180,14 @@ def _block(blocks: str) -> F.Column:
     return F.expr(f"pmod(xxhash64(doc_id), {blocks})")
 
 
+def _per_share(clusters: DataFrame) -> DataFrame:
+    """A row of facts about each cluster, once for every share of its documents.
+
+    Documents look the facts up by cluster and share, so that no task receives all of a large cluster.
+    """
+    return clusters.withColumn("share", F.explode(F.expr(f"sequence(0L, {SHARES - 1}L)")))
+
+
 def _dealt(tiles: DataFrame) -> DataFrame:
     """Rows of a tile together and in order, tiles spread over the cluster."""
     return tiles.repartition(shuffle_width(tiles.sparkSession), "tile").sortWithinPartitions("tile")
@@ -242,27 +253,29 @@ def _confirmed_links(sets: DataFrame, settings: Settings) -> DataFrame:
     block 0, which joins nearly all documents of a group of copies. The documents still apart from
     the cluster's largest group are then compared with all others, in blocks.
     """
-    sizes = (sets.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).where("n > 1")
+    sizes = (sets.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
              .select("cluster", F.ceil(F.greatest(F.col("n") / settings.block_documents,
-                                                  F.col("s") / settings.block_shingles)).alias("blocks")))
-    placed = sets.join(sizes, "cluster").withColumn("block", _block("blocks"))
+                                                  F.col("s") / settings.block_shingles)).alias("blocks"))
+             .where("blocks > 1"))
+    placed = (sets.withColumn("share", _block(str(SHARES))).join(_per_share(sizes), ["cluster", "share"], "left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", _block("blocks")))
     first = (placed.withColumn("with", F.explode(F.expr("if(block = 0, sequence(0L, blocks - 1), array(block))")))
              .select(F.xxhash64("cluster", "with").alias("tile"), "doc_id", "shingles"))
     links = stored(_dealt(first).mapInArrow(_comparer(settings), "a long, b long"), "confirmed")
-    if sizes.where("blocks > 1").isEmpty():
+    if sizes.isEmpty():
         return links
     group = F.coalesce("component", "doc_id")
-    large = (placed.where("blocks > 1").select("cluster", "blocks", "block", "doc_id", "n_shingles")
+    large = (placed.where("blocks > 1").select("cluster", "share", "blocks", "block", "doc_id", "n_shingles")
              .join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("group", group))
     main = (large.groupBy("cluster", "group").agg(F.count("*").alias("n"))
             .groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
-    apart = large.join(main, "cluster").where("group <> main")
-    rest = (apart.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / settings.block_documents,
-                                                           F.sum("n_shingles") / settings.block_shingles)).alias("rests")))
-    queries = (apart.join(rest, "cluster").withColumn("rest", _block("rests"))
+    apart = large.join(_per_share(main), ["cluster", "share"]).where("group <> main")
+    rest = _per_share(apart.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.count("*") / settings.block_documents, F.sum("n_shingles") / settings.block_shingles)).alias("rests")))
+    queries = (apart.join(rest, ["cluster", "share"]).withColumn("rest", _block("rests"))
                .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))))
-    others = (large.join(rest, "cluster").withColumn("rest", F.explode(F.expr("sequence(0L, rests - 1)"))))
+    others = large.join(rest, ["cluster", "share"]).withColumn("rest", F.explode(F.expr("sequence(0L, rests - 1)")))
     spots = (queries.select("cluster", "rest", "block", "doc_id").unionByName(others.select("cluster", "rest", "block", "doc_id"))
              .distinct().select(F.xxhash64("cluster", "rest", "block").alias("tile"), "doc_id"))
     tiles = spots.join(sets.select("doc_id", "shingles"), "doc_id").select("tile", "doc_id", "shingles")
