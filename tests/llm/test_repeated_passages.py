@@ -43,3 +43,13 @@ def test_removed_words_equal_those_of_a_dictionary_of_windows(spark, odd_texts,
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6).withColumns({"row": F.lit(1), "phrase": F.lit("x")})
     assert sorted(map(tuple, repeated_passages(docs).collect()), key=str) == expected(rows)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_every_occurrence_in_a_passage_s_first_document_loses_what_is_older(spark, prose):
+    shared, before, after = prose(1, 60), prose(2, 60), prose(3, 60)
+    twice = " ".join([before, shared, after] * 2)
+    for rows in ([(1, "again " * 50), (2, "again " * 300)],
+                 [(1, f"{prose(4, 60)} {shared} {prose(5, 60)}"), (2, twice), (3, twice)],
+                 [(1, shared), (2, f"{before} {shared} {after}"), (2, f"{before} {shared} {after}")]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert sorted(map(tuple, repeated_passages(docs).collect()), key=str) == expected(rows)

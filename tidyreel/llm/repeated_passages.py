@@ -53,15 +53,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     located = stored(dealt.select("phrase", "doc_id", "text").mapInArrow(_locate, LOCATED)
                      .withColumn("row", F.monotonically_increasing_id()), "located")
     runs = located.where("doc_id is not null").select("row", "doc_id", F.inline("runs"))
-    distinct = stored(runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.min_by(F.struct("row", "at", "windows"), "doc_id").alias("own")),
-                      "distinct-runs")
-    copied = (runs.select("row", "doc_id", "run", "at", (F.col("at") + F.size("windows")).alias("to"))
-              .join(distinct.select("run", "first"), "run").where("first < doc_id").select("row", "at", "to"))
-    windows = distinct.select("own.row", F.col("first").alias("doc_id"), "own.at", F.posexplode("own.windows").alias("step", "window"))
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = (windows.join(earliest, "window").where("first < doc_id")
-              .select("row", (F.col("at") + F.col("step")).alias("at"), (F.col("at") + F.col("step") + 1).alias("to")))
-    repeats = copied.unionByName(single).groupBy("row").agg(F.collect_list(F.struct("at", "to")).alias("spans"))
+    distinct = stored(runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.first("windows").alias("windows")), "distinct-runs")
+    windows = distinct.select("run", "first", F.posexplode("windows").alias("step", "window"))
+    earliest = windows.groupBy("window").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+    single = windows.join(earliest, "window").where("low < first").select("run", "first", "step")
+    # Later documents lose a run as a whole, its first document the single windows that are older, wherever it has the run.
+    settled = distinct.select("run", "first", F.lit(None).cast("int").alias("step")).unionByName(single)
+    begin = F.col("at") + F.coalesce("step", F.lit(0))
+    repeats = (runs.select("row", "doc_id", "run", "at", F.size("windows").alias("size")).join(settled, "run")
+               .where("if(step is null, first < doc_id, first = doc_id)")
+               .select("row", begin.alias("at"), (begin + F.when(F.col("step").isNull(), F.col("size")).otherwise(1)).alias("to"))
+               .groupBy("row").agg(F.collect_list(F.struct("at", "to")).alias("spans")))
     done = located.where("text is null").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
     rest = (located.where("text is not null").select("row", "doc_id", "text").join(repeats, "row", "left")
             .select("doc_id", "text", F.col("spans.at").alias("starts"), F.col("spans.to").alias("ends")).mapInArrow(_remove, RESULT))
