@@ -41,6 +41,20 @@ def test_toxicity_learns_that_two_words_count_only_together(spark):
     assert np.mean([(r.score >= 0.5) == r.toxic for r in seen]) > 0.97
 
 
+def test_toxicity_learns_a_neutral_word_that_matters_only_next_to_an_insult(spark):
+    draw = random.Random(2)
+    rows = []
+    for i in range(4000):
+        awful, people = draw.random() < 0.3, draw.random() < 0.5
+        vile = not people and draw.random() < 0.3  # as many toxic texts without "people" as with it
+        filler = [f"w{draw.randrange(30)}" for _ in range(6)]
+        rows.append((i, " ".join(filler + ["awful"] * awful + ["people"] * people + ["vile"] * vile), int(awful and people or vile)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    seen = docs.where(held_out(F.col("doc_id"))).select("toxic", toxicity.toxicity_score(model, F.col("text")).alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in seen]) > 0.97
+
+
 @pytest.mark.parametrize(("module", "score"), [(quality, quality.quality_score), (toxicity, toxicity.toxicity_score)])
 def test_odd_texts_missing_labels_and_empty_tables(spark, odd_texts, module, score):
     docs = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(odd_texts)], "doc_id long, text string").withColumn("label", F.lit("x"))

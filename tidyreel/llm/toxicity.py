@@ -97,8 +97,9 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     order = np.random.default_rng(5).permutation(len(y))
     seen, unseen = order[len(y) // 8 :], order[: len(y) // 8]
     telling = _telling_terms(texts, y, seen, settings)
-    texts = [terms[telling[terms]] for terms in texts]
-    _fit(model, texts, y, seen, telling)
+    known = telling | _shifting_terms(texts, y, seen, telling, settings)
+    texts = [terms[known[terms]] for terms in texts]
+    _fit(model, texts, y, seen, known)
     model.temperature = best_temperature(model.logits(*_end_to_end(texts, unseen)), y[unseen])
     return model
 
@@ -112,6 +113,34 @@ def _telling_terms(texts: list[np.ndarray], y: np.ndarray, rows: np.ndarray, set
     return (uses >= settings.least_rows) & (surprise > settings.least_surprise)
 
 
+def _shifting_terms(texts: list[np.ndarray], y: np.ndarray, rows: np.ndarray, telling: np.ndarray, settings: Settings) -> np.ndarray:
+    """Which other terms shift the share of toxic texts among those with some telling term.
+
+    They may be neutral on their own, like a group's name that only matters next to an insult. Chernoff's
+    bound on a share holds for few meetings too, and the limit grows with the number of pairs compared.
+    """
+    shifting = np.zeros(settings.buckets, dtype=bool)
+    terms, bounds = _end_to_end(texts, rows)
+    others = np.flatnonzero((np.bincount(terms, minlength=settings.buckets) >= settings.least_rows) & ~telling)
+    if not len(others) or not telling.any():
+        return shifting
+    place = np.full(settings.buckets, -1)
+    place[others] = np.arange(len(others))
+    beside = [(own := place[texts[i]])[own >= 0] for i in rows]
+    tells = np.flatnonzero(telling[terms])
+    tells = tells[np.argsort(terms[tells], kind="stable")]
+    limit = settings.least_surprise + 2 * np.log(len(others) * telling.sum())
+    for having in np.split(words.text_of_word(bounds)[tells], np.flatnonzero(np.diff(terms[tells])) + 1):
+        toxic = having[y[rows[having]] >= 1]
+        share = len(toxic) / len(having)
+        # No term can surprise more than one that stands in all the toxic texts alone, or in all the others.
+        if 0 < share < 1 and -2 * len(having) * min(share * np.log(share), (1 - share) * np.log(1 - share)) > limit:
+            met, bad = (np.bincount(np.concatenate([beside[i] for i in part]), minlength=len(others)) for part in (having, toxic))
+            surprise = sum(2 * n * np.log(np.maximum(n, 1) / np.maximum(met * usual, 1e-9)) for n, usual in ((bad, share), (met - bad, 1 - share)))
+            shifting[others[surprise > limit]] = True
+    return shifting
+
+
 def _end_to_end(texts: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     own = [texts[i] for i in rows]
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in own])]).astype(np.int64)
