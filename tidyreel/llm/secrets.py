@@ -3,7 +3,7 @@
 Texts are scanned for things that look like credentials. For every value found, the distinct
 repositories and owners that have it are counted over the whole corpus: a value that many owners
 share is a copied example, one that a single owner has may well be live. That also settles long
-random-looking tokens without a telling name beside them, which are reported only if one owner has them.
+random-looking tokens without a telling name beside them, which are reported unless they are copied examples.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def secret_scan(docs: DataFrame, repository: Column, owner: Column, examples_fro
     """Per row of ``docs`` (``doc_id``, ``text``): its credential spans and how far their values have spread.
 
     Returns ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``; ``base_spans``, those of these three
-    kinds; ``spans``, with lone tokens that only one owner has; ``n_live``, spans whose value one owner
+    kinds; ``spans``, with lone tokens that are no examples; ``n_live``, spans whose value one owner
     has; and ``n_example``, those whose value at least ``examples_from`` owners have in as many
     repositories. Only SHA-256 hashes of values leave the scan. A null text has no spans; all rows
     without an owner count as one owner's. Repositories of two owners differ, whatever their names.
@@ -84,10 +84,11 @@ def secret_scan(docs: DataFrame, repository: Column, owner: Column, examples_fro
     pairs = each.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
     owners = pairs.groupBy("secret", "owner").agg(F.count("*").alias("repositories")).groupBy("secret").agg(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = (each.join(owners, "secret").where("span.kind < 3 or owners = 1").groupBy("row").agg(
+    example = (F.col("owners") >= examples_from) & (F.col("repositories") >= examples_from)
+    judged = (each.join(owners, "secret").where((F.col("span.kind") < 3) | ~example).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end"))).alias("spans"),
         F.count_if(F.col("owners") == 1).alias("n_live"),
-        F.count_if((F.col("owners") >= examples_from) & (F.col("repositories") >= examples_from)).alias("n_example")))
+        F.count_if(example).alias("n_example")))
     spans = F.coalesce("judged.spans", F.array().cast("array<struct<start:int,kind:int,end:int>>"))
     base = F.filter(spans, lambda s: s["kind"] < 3)
     return (found.select("row", "doc_id").join(judged.alias("judged"), "row", "left")
