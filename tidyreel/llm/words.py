@@ -78,6 +78,17 @@ class Words:
             more, at, left = more[on], at[on] + 8, left[on] - 8
         return out
 
+    def same(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Are these pairs of words equal, byte by byte?"""
+        lanes, sizes = self._lanes(), self.ends - self.starts
+        out, at = sizes[left] == sizes[right], 0
+        on = np.flatnonzero(out)
+        while len(on):
+            rest = sizes[left[on]] - at
+            apart = (lanes[self.starts[left[on]] + at] ^ lanes[self.starts[right[on]] + at]) & _LANE_MASKS[np.minimum(rest, 8)]
+            out[on[apart != 0]] = False
+            on, at = on[(apart == 0) & (rest > 8)], at + 8
+        return out
 
     def joined(self, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The kept words of each text joined by single spaces: all bytes, and the bounds of each text."""
