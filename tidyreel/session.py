@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tidyreel",
@@ -60,6 +60,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tidyreel/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a new folder of the shared storage and read them back.
+
+    Later steps start from files that outlive any executor. A join with these rows shuffles them
+    anew, which lets adaptive execution split a hot key; it cannot where an aggregate's partitions
+    are joined as they are.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of input table ``name`` inside an input folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
