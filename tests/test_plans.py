@@ -4,7 +4,9 @@ import json
 
 import pytest
 
-from tidyreel.plans import catalog, movies, ratings, wiki
+from tidyreel import config
+from tidyreel.plans import catalog, loads, movies, ratings, wiki
+from tidyreel.sinks.tables import TableStore
 from tidyreel.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -79,3 +81,29 @@ def test_ratings_csv_round_trip(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,11,4.5,1425941529\n,12,,\n")
     got = [tuple(r) for r in tables.scan_ratings_csv(spark, str(tmp_path / "ratings.csv")).collect()]
     assert got == [(1, 11, 4.5, 1425941529), (None, 12, None, None)]
+
+
+@pytest.mark.parametrize("bad", ["1,x3,4.0,9", "1,3,abc,9", "1,3,4.0"])
+def test_unreadable_ratings_fail_the_reload_and_leave_its_tables(spark, tmp_path, bad):
+    # Made-up exports; one rating value, film id or row in them is corrupted on purpose.
+    (tmp_path / "wiki.json").write_text('[{"Director": "A", "imdb_link": "https://x/tt0000001/", "title": "T"}]')
+    (tmp_path / "catalog.csv").write_text(",".join(config.CATALOG_COLUMNS) + "\n")
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,2,3.5,8\n,,,\n")
+    store, paths = TableStore(spark, str(tmp_path / "tables")), [str(tmp_path / name) for name in ("wiki.json", "catalog.csv", "ratings.csv")]
+    loads.run_etl_from_files(store, *paths)
+    before = store.read("ratings").count()
+    (tmp_path / "ratings.csv").write_text(f"userId,movieId,rating,timestamp\n1,2,3.5,8\n{bad}\n1,2,3.5,9\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        loads.run_etl_from_files(store, *paths)
+    assert store.read("ratings").count() == before == 2
+
+
+def test_each_json_file_is_parsed_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"k": 1}, null, "x"]')
+    (tmp_path / "b.json").write_text("[]")
+    (tmp_path / "c.json").write_text('[{"k": ')  # cut off on purpose
+    records = tables.scan_json_records(spark, str(tmp_path))
+    assert sorted((r.src_file[-6:], r.src_pos, r.record) for r in records.collect()) == [
+        ("a.json", 0, '{"k":1}'), ("a.json", 1, "null"), ("a.json", 2, '"x"'), ("c.json", 0, '[{"k": ')]
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1

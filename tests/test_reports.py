@@ -92,3 +92,20 @@ def test_rescrape_changes(spark, folder):
     assert set(rows(wiki.rescrape_changes(spark, folder))) == {
         ("a.json", 3, "Language", "tt0000001", '"English"', None), ("a.json", 3, "Country", "tt0000001", None, '"X"'),
         ("a.json", 6, "title", "tt0000001", '"One"', '"Uno"')}
+
+
+def test_single_items_stand_only_in_their_own_column(spark, scratch):
+    texts = {"genres": "{'id': 1, 'name': 'Drama'}", "belongs_to_collection": "[{'id': 2, 'name': 'Saga'}]", "spoken_languages": "[]"}
+    film = {name: None for name in CATALOG_SCHEMA.names} | {"id": "1", "adult": "False"} | texts
+    other = film | {"id": "2", "genres": None, "belongs_to_collection": "[]"}
+    catalog.write_list_items(spark.createDataFrame([film, other], CATALOG_SCHEMA), f"{scratch}/items", f"{scratch}/bad")
+    assert spark.read.parquet(f"{scratch}/items").count() == 0
+    assert {r.field for r in spark.read.parquet(f"{scratch}/bad").collect()} == {"genres", "belongs_to_collection"}
+
+
+def test_impossible_years_match_no_film(spark, scratch):
+    record = '{"Directed by": "A", "imdb_link": "https://x/tt0000009/", "title": "T", "year": 2147483647}'
+    spark.createDataFrame([("a.json", 0, record)], WIKI_SCHEMA).write.parquet(f"{scratch}/wiki_records.parquet")
+    film = {name: None for name in CATALOG_SCHEMA.names} | {"id": "1", "adult": "False", "title": "T", "release_date": "1999-01-01"}
+    spark.createDataFrame([film], CATALOG_SCHEMA).write.parquet(f"{scratch}/catalog_movies.parquet")
+    assert movies.match_films_by_title(spark, scratch).count() == 0

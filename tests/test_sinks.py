@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from tidyreel.sinks.ledger import ChunkedLoad, IncrementalCounts, chunks_of, input_files
-from tidyreel.sinks.tables import TableExistsError, TableStore
+from tidyreel.sinks.tables import ChangedMeanwhileError, TableExistsError, TableStore
 from tidyreel.sources.tables import RATINGS_SCHEMA
 
 
@@ -75,6 +75,38 @@ def test_upsert_replaces_matched_keys_null_safe(spark, scratch):
                                             (None, "new", 5.0)], key=repr)
 
 
+def test_overlapping_writers_lose_no_rows(spark, scratch):
+    store, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    store.create("t", people(spark, [("1", "a", 1.0)]))
+    change, _ = store.stage("t", people(spark, [("2", "b", 2.0)]), keep=True)
+    other.append("t", people(spark, [("3", "c", 3.0)]))
+    store.publish({"t": change})
+    assert rows(store.read("t")) == [("1", "a", 1.0), ("2", "b", 2.0), ("3", "c", 3.0)]
+
+
+@pytest.mark.parametrize(("name", "write"), [("t", lambda store, rows: store.upsert("t", rows, key="id")), ("new", lambda store, rows: store.create("new", rows))])
+def test_rows_worked_out_from_a_table_changed_meanwhile_are_refused(spark, scratch, monkeypatch, name, write):
+    store, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    store.create("t", people(spark, [("1", "a", 1.0)]))
+    publish = store.publish
+    monkeypatch.setattr(store, "publish", lambda changes: (other.append(name, people(spark, [("3", "c", 3.0)])), publish(changes)))
+    with pytest.raises(ChangedMeanwhileError):
+        write(store, people(spark, [("1", "b", 2.0)]))
+    assert ("3", "c", 3.0) in rows(store.read(name)) and ("1", "b", 2.0) not in rows(store.read(name))
+
+
+def test_a_manifest_number_taken_by_another_writer_is_not_overwritten(spark, scratch, monkeypatch):
+    store, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    write, taken = store._write_manifest, []
+    def late(number, tables):
+        if not taken:
+            taken.append(other.append("t", people(spark, [("1", "a", 1.0)])))
+        return write(number, tables)
+    monkeypatch.setattr(store, "_write_manifest", late)
+    store.append("t", people(spark, [("2", "b", 2.0)]))
+    assert rows(store.read("t")) == [("1", "a", 1.0), ("2", "b", 2.0)]
+
+
 def _ratings_files(spark, scratch, data_dir, parts=4):
     src = f"{scratch}/source"
     spark.read.parquet(f"{data_dir}/sf0.001/movie_ratings.parquet").repartition(parts).write.parquet(src)

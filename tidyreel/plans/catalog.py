@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from tidyreel import config
 from tidyreel.functions import text as tx
 from tidyreel.operators import clean, profile
-from tidyreel.session import fresh_dir
+from tidyreel.session import fresh_dir, written
 from tidyreel.sources.tables import read_catalog
 
 ADULT_VALUES = ["True", "False"]
 LIST_COLUMNS = ["genres", "production_companies", "production_countries", "spoken_languages", "belongs_to_collection"]
+SINGLE_ITEM = "belongs_to_collection"
 ITEM_CODES = ["id", "iso_3166_1", "iso_639_1"]
 ITEMS = T.ArrayType(T.StructType([T.StructField("code", T.StringType()), T.StructField("name", T.StringType())]))
 CODED_COLUMNS = ["adult", "video", "status", "original_language"]
@@ -171,13 +172,16 @@ def catalog_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"))
 
 
-def _items(text: str) -> list[dict] | None:
-    """``code`` and ``name`` of each dict in a Python-source text; None when it is not a dict or a list of dicts."""
+def _items(text: str, single: bool) -> list[dict] | None:
+    """``code`` and ``name`` of each dict in a Python-source text.
+
+    None when it is not a list of dicts, or not a dict where ``single`` says that the column holds one.
+    """
     try:
         value = ast.literal_eval(text.strip())
     except (ValueError, SyntaxError, MemoryError, RecursionError):
         return None
-    dicts = [value] if isinstance(value, dict) else value
+    dicts = [value] if single and value != [] else value
     if not isinstance(dicts, list) or not all(isinstance(d, dict) for d in dicts):
         return None
     codes = [next((d[k] for k in ITEM_CODES if d.get(k) is not None), None) for d in dicts]
@@ -186,16 +190,17 @@ def _items(text: str) -> list[dict] | None:
 
 
 @F.pandas_udf(ITEMS)
-def listed_items(texts: pd.Series) -> pd.Series:
-    """Items of list-of-dict texts. Quotes and escapes follow Python, which no built-in function reads."""
-    return texts.map(_items, na_action="ignore")
+def listed_items(texts: pd.Series, single: pd.Series) -> pd.Series:
+    """Items of dict texts. Quotes and escapes follow Python, which no built-in function reads."""
+    return pd.Series([None if text is None else _items(text, one) for text, one in zip(texts, single, strict=True)], dtype=object)
 
 
 def write_list_items(catalog: DataFrame, items_path: str, quarantine_path: str) -> None:
     """Write the distinct items of the list columns, and aside the texts that cannot be read."""
     fields = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in LIST_COLUMNS]))
     texts = catalog.where(F.col("adult") == "False").select("id", fields).where(F.col("text").isNotNull())
-    read = texts.withColumn("items", listed_items("text"))
+    # Stored, so that Python reads each text once for both outputs.
+    read = written(texts.withColumn("items", listed_items("text", F.col("field") == SINGLE_ITEM)), "list-items")
     (read.select("id", "field", F.inline("items")).distinct().select("id", "field", "code", "name")
      .write.parquet(items_path))
     read.where(F.col("items").isNull()).select("id", "field", "text").write.parquet(quarantine_path)

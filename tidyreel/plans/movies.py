@@ -226,7 +226,7 @@ def match_films_by_title(spark: SparkSession, folder: str) -> DataFrame:
     lost = films.join(catalog.select("imdb_id").where(F.col("imdb_id").isNotNull()).distinct(), "imdb_id", "left_anti")
     year = F.when(jv.value_type(F.col("year")) == "number", F.col("year").try_cast("double"))
     lost = lost.select(*wiki_plan.ORDER, "title", title_key(F.col("title")).alias("key"), year.alias("year"))
-    lost = lost.where((F.col("key") != "") & (F.col("year") == F.floor("year")))
+    lost = lost.where((F.col("key") != "") & (F.col("year") == F.floor("year")) & F.col("year").between(0, 10_000))
     lost = lost.withColumn("year", F.explode(F.array(*[F.col("year").try_cast("int") + d for d in (-1, 0, 1)])))
     released = F.when(tx.is_real_date(F.col("release_date")), F.year(F.try_to_date("release_date", "yyyy-MM-dd")))
     titles = catalog.select("id", title_key(F.col("title")).alias("key"), released.alias("year")).distinct()

@@ -81,14 +81,13 @@ def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False)
         F.col("_metadata.file_path").alias("src_file"),
         F.col("value").alias("text"))
     elements = F.expr("from_json(text, 'array<variant>')")
-    exploded = files.select("src_file", "text", elements.alias("items"))
-    good = exploded.where(F.col("items").isNotNull()).select(
-        "src_file", F.posexplode("items").alias("src_pos", "item"))
-    good = good.select("src_file", F.col("src_pos").cast("bigint"),
-                       F.expr("to_json(item)").alias("record"))
-    bad = exploded.where(F.col("items").isNull()).select(
-        "src_file", F.lit(0).cast("bigint").alias("src_pos"), F.col("text").alias("record"))
-    return good.unionByName(bad)
+    parsed = files.select("src_file", "text", elements.alias("items"))
+    # An outer explode gives an unreadable file a row too, so each text is parsed once.
+    rows = (parsed.select("src_file", F.when(F.col("items").isNull(), F.col("text")).alias("unread"),
+                          F.posexplode_outer("items").alias("src_pos", "item"))
+            .where(F.col("src_pos").isNotNull() | F.col("unread").isNotNull()))
+    return rows.select("src_file", F.coalesce("src_pos", F.lit(0)).cast("bigint").alias("src_pos"),
+                       F.coalesce("unread", F.expr("to_json(item)")).alias("record"))
 
 
 def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -104,5 +103,8 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ratings CSV export with a header; splittable, typed on read."""
-    return spark.read.schema(RATINGS_SCHEMA).option("header", True).csv(path)
+    """The ratings CSV export with a header; splittable, typed on read.
+
+    A value that cannot be read as its column's type fails the job that reads it. Empty values are null.
+    """
+    return spark.read.schema(RATINGS_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
