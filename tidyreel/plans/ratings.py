@@ -147,16 +147,15 @@ def repeated_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.where(F.col("copies") > 1)
 
 
-def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's most recent rating of each film (highest rating on a tie).
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's most recent rating of each film (highest rating on a tie), and how many it replaces.
 
     Two combining hash aggregates: the highest rating per (user, film,
     time), then per (user, film) the rating at the latest of those now
     unique times. This avoids the sort-based aggregate a struct maximum
     would need.
     """
-    r = read_ratings(spark, folder).dropna(subset=RATING_COLUMNS)
-    per_time = r.groupBy("userId", "movieId", "timestamp").agg(
+    per_time = ratings.dropna(subset=RATING_COLUMNS).groupBy("userId", "movieId", "timestamp").agg(
         F.max("rating").alias("rating"), F.count(F.lit(1)).alias("copies"))
     latest = per_time.groupBy("userId", "movieId").agg(
         F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp"),
@@ -164,6 +163,11 @@ def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("userId", "movieId", "rating", "timestamp", "n_ratings")
 
 
+def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's most recent rating of each film, with its number of ratings."""
+    return latest_ratings(read_ratings(spark, folder))
+
+
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per film id that matches no catalog id.
 
