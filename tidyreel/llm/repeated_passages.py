@@ -18,9 +18,10 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel.llm import words
@@ -30,7 +31,10 @@ WINDOW, PHRASE = 50, 14
 #: Windows settled together at most; only one phrase repeated over and over makes longer runs.
 LONGEST_RUN = 64
 
-LOCATED = ("doc_id long, text string, n_words long, kept_sha256 string, "
+#: Bits of the filter that keeps most other texts out of the last shuffle: 16 MB, whatever the input's size.
+FILTER_BITS = 27
+
+LOCATED = ("doc_id long, text_hash long, n_words long, kept_sha256 string, "
            "runs array<struct<run:long,at:int,windows:array<long>>>")
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
@@ -45,14 +49,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     from each other; a row without an id neither loses words nor makes others lose any.
     """
     shards = shuffle_width(docs.sparkSession)
-    texts = identified_texts(docs, id_col, text_col).withColumn("shard", F.expr(f"cast(pmod(xxhash64(doc_id, octet_length(text)), {shards}) as int)"))
+    texts = identified_texts(docs, id_col, text_col).withColumns(
+        {"shard": F.expr(f"cast(pmod(xxhash64(doc_id, octet_length(text)), {shards}) as int)"), "text_hash": F.xxhash64("text")})
     phrases = _recurring_phrases(texts)
-    dealt = (phrases.select("shard", "phrase", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    dealt = (phrases.select("shard", "phrase", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"),
+                             F.lit(None).cast("long").alias("text_hash"))
              .unionByName(texts.withColumn("phrase", F.lit(None).cast("string")))
              .repartitionById(shards, "shard").sortWithinPartitions(F.col("phrase").isNull()))
-    located = stored(dealt.select("phrase", "doc_id", "text").mapInArrow(_locate, LOCATED)
-                     .withColumn("row", F.monotonically_increasing_id()), "located")
-    runs = located.where("doc_id is not null").select("row", "doc_id", F.inline("runs"))
+    located = stored(dealt.select("phrase", "doc_id", "text", "text_hash").mapInArrow(_locate, LOCATED), "located")
+    runs = located.where("doc_id is not null").select("doc_id", "text_hash", F.inline("runs"))
     distinct = stored(runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.first("windows").alias("windows")), "distinct-runs")
     windows = distinct.select("run", "first", F.posexplode("windows").alias("step", "window"))
     earliest = windows.groupBy("window").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
@@ -60,14 +65,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Later documents lose a run as a whole, its first document the single windows that are older, wherever it has the run.
     settled = distinct.select("run", "first", F.lit(None).cast("int").alias("step")).unionByName(single)
     begin = F.col("at") + F.coalesce("step", F.lit(0))
-    repeats = (runs.select("row", "doc_id", "run", "at", F.size("windows").alias("size")).join(settled, "run")
+    repeats = (runs.select("doc_id", "text_hash", "run", "at", F.size("windows").alias("size")).join(settled, "run")
                .where("if(step is null, first < doc_id, first = doc_id)")
-               .select("row", begin.alias("at"), (begin + F.when(F.col("step").isNull(), F.col("size")).otherwise(1)).alias("to"))
-               .groupBy("row").agg(F.collect_list(F.struct("at", "to")).alias("spans")))
-    done = located.where("text is null").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
-    rest = (located.where("text is not null").select("row", "doc_id", "text").join(repeats, "row", "left")
-            .select("doc_id", "text", F.col("spans.at").alias("starts"), F.col("spans.to").alias("ends")).mapInArrow(_remove, RESULT))
-    return done.unionByName(rest)
+               .select("doc_id", "text_hash", begin.alias("at"), (begin + F.when(F.col("step").isNull(), F.col("size")).otherwise(1)).alias("to"))
+               .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("at", "to")).alias("spans")))
+    repeats = stored(repeats, "repeats")
+    whole = (located.select("doc_id", "text_hash", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
+             .join(repeats, ["doc_id", "text_hash"], "left_anti").drop("text_hash"))
+    cut = (texts.select("doc_id", "text_hash", "text").where(_among(repeats)).join(repeats, ["doc_id", "text_hash"])
+           .select("doc_id", "text", F.col("spans.at").alias("starts"), F.col("spans.to").alias("ends")).mapInArrow(_remove, RESULT))
+    return whole.unionByName(cut)
+
+
+def _among(rows: DataFrame) -> Column:
+    """Is a text perhaps one of ``rows``? True for all of them and for few others, by a filter of fixed size."""
+    bit = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash"), 64 - FILTER_BITS)
+    words_set = (rows.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow())
+    table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    table[words_set["word"].to_numpy()] = words_set["bits"].to_numpy()
+    known = rows.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def among(bits: pd.Series) -> pd.Series:
+        at = bits.to_numpy()
+        return pd.Series((known.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return among(bit)
 
 
 def repeated_in_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,16 +194,13 @@ def _located(automaton: ahocorasick.Automaton, batch: pa.RecordBatch, found: wor
     runs = pa.StructArray.from_arrays(
         [pa.array(whole.view(np.int64)), pa.array(at.astype(np.int32)),
          pa.ListArray.from_arrays(pa.array(chosen.astype(np.int32)), pa.array(own.view(np.int64)))], names=["run", "at", "windows"])
-    # A text without located phrases is finished here; the others are needed once more.
-    pending = np.diff(per_text) > 0
+    # Hashed as if nothing is removed, which holds for most texts; only the others are read once more.
     joined, bounds = found.joined(np.ones(len(found.starts), dtype=bool))
-    hashed = [None if later else hashlib.sha256(joined[a:b]).hexdigest()
-              for later, a, b in zip(pending.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-    texts = batch.column("text").take(pa.array(np.arange(len(pending)), mask=~pending))
+    hashed = [hashlib.sha256(joined[a:b]).hexdigest() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
     return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id"), texts, pa.array(np.diff(found.bounds)), pa.array(hashed, pa.string()),
+        [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(found.bounds)), pa.array(hashed, pa.string()),
          pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), runs)],
-        names=["doc_id", "text", "n_words", "kept_sha256", "runs"])
+        names=["doc_id", "text_hash", "n_words", "kept_sha256", "runs"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
