@@ -3,8 +3,8 @@
 Documents of poor quality go first, then exact copies, near copies and documents with benchmark
 passages; what is left is tokenized. Each stage works on all documents its predecessor kept, and its
 result is written to the shared folder before the next begins, so a lost executor costs one stage at
-most. Rows are told apart by a number of their own, so missing and repeated ids lose no text: one row
-stays of each text, whatever its id.
+most. Rows are chosen by a number of their own or by their text, so missing and repeated ids lose no text:
+one row stays of each text, whatever its id.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tidyreel.llm import decontamination, exact_duplicates, near_duplicates, qua
 from tidyreel.llm.tables import documents, stored
 from tidyreel.session import table_path
 
-#: Number of a row while a stage chooses rows. The stage's result does not have it.
+#: Name of a row while a stage chooses rows. The stage's result does not have it.
 ROW = "_row"
 # Near copies share four fifths of their five-word phrases. With 32 bands, a pair at that limit is
 # missed as a candidate with probability 3e-6.
@@ -31,20 +31,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    rows = _numbered(docs)
+    # Written, so that a row computed again keeps its number.
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
     return _only(rows, exact_duplicates.exact_duplicates(rows, id_col=ROW).where("kept"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    rows = _numbered(docs)
+    """One document of each group of near copies. Rows with one text, which exact dedup leaves only once, stay or go together."""
+    rows = _named_by_text(docs)
     return _only(rows, near_duplicates.near_duplicates(rows, NEAR_COPIES, id_col=ROW).where("kept"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    rows = _numbered(docs)
+    rows = _named_by_text(docs)
     return _only(rows, decontamination.benchmark_hits(rows, benchmark, id_col=ROW).where("not contaminated"))
 
 
@@ -53,13 +54,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return tokenization.tokenized(docs, tokenization.default_model())
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number per row, written so that a row computed again keeps its number."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+def _named_by_text(docs: DataFrame) -> DataFrame:
+    """Documents with a hash of their text, which names a row as well as a number would once equal texts are gone."""
+    return docs.withColumn(ROW, F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 1))
 
 
 def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose numbers were chosen. Their list grows with the corpus, so it is never broadcast."""
+    """The rows that were chosen. Their list grows with the corpus, so it is never broadcast."""
     return rows.join(chosen.select(F.col("doc_id").alias(ROW)).hint("merge"), ROW, "left_semi").drop(ROW)
 
 
