@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidyreel.llm.near_duplicates import Settings, near_duplicates
+from tidyreel.llm.near_duplicates import Settings, _block, _spots_of_rest, _with_first_block, near_duplicates
 
 
 def expected(rows, width=3, percent=85):
@@ -60,3 +60,16 @@ def test_empty_table_and_missing_or_repeated_ids(spark):
     got = near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, got), key=str) == [(7, 2, 7, True), (7, 2, 7, True), (9, 2, 9, True),
                                                  (None, 0, None, False), (None, 2, None, False)]
+
+
+@pytest.mark.parametrize("n", [5_000, 20_000])
+def test_large_groups_of_near_copies_take_linear_work(spark, n):
+    settings = Settings()
+    blocks = -(-n // settings.block_documents)
+    members = (spark.range(n).select(F.lit(1).cast("long").alias("cluster"), F.lit(blocks).cast("long").alias("blocks"),
+                                     F.col("id").alias("doc_id"), F.lit(0).alias("n_shingles"))
+               .withColumn("block", _block("blocks")))
+    assert _with_first_block(members, "n_shingles").count() < 2.2 * n
+    links = spark.range(11, n).select(F.col("id").alias("a"), F.lit(10).cast("long").alias("b"))
+    spots = _spots_of_rest(members, links, settings)  # documents 0 to 9 are apart from the others
+    assert n <= spots.count() <= n + 10 * blocks

@@ -194,14 +194,15 @@ def _dealt(tiles: DataFrame) -> DataFrame:
 
 
 def _estimated_links(distinct: DataFrame, settings: Settings) -> DataFrame:
-    """Links that join all documents of a band whose estimated similarity comes near the threshold."""
-    band = distinct.select(F.explode("bands").alias("band"), "doc_id", "signature")
-    shared = (distinct.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-              .select("band", F.ceil(F.col("n") / settings.block_documents).alias("blocks")))
-    tiles = (band.join(shared, "band").withColumn("block", _block("blocks"))
-             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-             .select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-                     "doc_id", "signature"))
+    """Links that join all documents of a band whose estimated similarity comes near the threshold.
+
+    Bands of more than one block are compared in two steps, as large clusters are in ``_confirmed_links``.
+    """
+    # Written before the join, which lets Spark split the documents of a very common band.
+    shared = stored(distinct.select(F.explode("bands").alias("cluster")).groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("cluster", F.ceil(F.col("n") / settings.block_documents).alias("blocks")), "shared-bands")
+    placed = (distinct.select(F.explode("bands").alias("cluster"), "doc_id", "signature").join(shared, "cluster")
+              .withColumn("block", _block("blocks")))
     by_chance = 0.5 ** settings.kept_bits
     least = settings.percent / 100 - settings.slack
     differing = int((1 - (least * (1 - by_chance) + by_chance)) * settings.minima)
@@ -214,7 +215,45 @@ def _estimated_links(distinct: DataFrame, settings: Settings) -> DataFrame:
             yield _links(_joined(ids[a:b], _differing(bits[a:b]) <= differing)
                          for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
 
-    return _dealt(tiles).mapInArrow(estimate, "a long, b long")
+    links = stored(_dealt(_with_first_block(placed, "signature")).mapInArrow(estimate, "a long, b long"), "estimated")
+    large = shared.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    members = (distinct.select(F.explode("bands").alias("cluster"), "doc_id").join(large, "cluster")
+               .select("cluster", "blocks", _block("blocks").alias("block"), "doc_id", F.lit(0).alias("n_shingles")))
+    spots = _spots_of_rest(members, links, settings)
+    return links.unionByName(_dealt(spots.join(distinct.select("doc_id", "signature"), "doc_id").select("tile", "doc_id", "signature"))
+                             .mapInArrow(estimate, "a long, b long"))
+
+
+def _with_first_block(placed: DataFrame, value: str) -> DataFrame:
+    """Tiles that compare every block of a cluster with itself and with block 0, at most two rows per document on average."""
+    return (placed.withColumn("with", F.explode(F.expr("if(block = 0, sequence(0L, blocks - 1), array(block))")))
+            .select(F.xxhash64("cluster", "with").alias("tile"), "doc_id", value))
+
+
+def _per_block(clusters: DataFrame) -> DataFrame:
+    """A row of facts about each cluster, once for every block of it, so that no task looks them up for a whole cluster."""
+    return clusters.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).drop("blocks")
+
+
+def _spots_of_rest(large: DataFrame, links: DataFrame, settings: Settings) -> DataFrame:
+    """Tiles that compare documents which ``links`` leave apart from their cluster's largest group with all others.
+
+    ``large`` has the documents of clusters of more than one block. Only ids are dealt out here.
+    """
+    grouped = stored(large.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .withColumn("group", F.coalesce("component", "doc_id")), "large-clusters")
+    main = (grouped.groupBy("cluster", "blocks", "group").agg(F.count("*").alias("n"))
+            .groupBy("cluster", "blocks").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
+    apart = stored(grouped.join(_per_block(main), ["cluster", "block"]).where("group <> main"), "apart")
+    rest = _per_block(apart.groupBy("cluster", "blocks").agg(
+        F.ceil(F.greatest(F.count("*") / settings.block_documents, F.sum("n_shingles") / settings.block_shingles)).alias("rests")))
+    queries = (apart.join(rest, ["cluster", "block"]).withColumn("rest", _block("rests"))
+               .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))))
+    others = grouped.join(rest, ["cluster", "block"]).withColumn("rest", F.explode(F.expr("sequence(0L, rests - 1)")))
+    return (queries.select("cluster", "rest", "block", "doc_id").unionByName(others.select("cluster", "rest", "block", "doc_id"))
+            .distinct().select(F.xxhash64("cluster", "rest", "block").alias("tile"), "doc_id"))
 
 
 def _differing(bits: np.ndarray) -> np.ndarray:
@@ -259,26 +298,11 @@ def _confirmed_links(sets: DataFrame, settings: Settings) -> DataFrame:
              .where("blocks > 1"))
     placed = (sets.withColumn("share", _block(str(SHARES))).join(_per_share(sizes), ["cluster", "share"], "left")
               .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", _block("blocks")))
-    first = (placed.withColumn("with", F.explode(F.expr("if(block = 0, sequence(0L, blocks - 1), array(block))")))
-             .select(F.xxhash64("cluster", "with").alias("tile"), "doc_id", "shingles"))
-    links = stored(_dealt(first).mapInArrow(_comparer(settings), "a long, b long"), "confirmed")
+    links = stored(_dealt(_with_first_block(placed, "shingles")).mapInArrow(_comparer(settings), "a long, b long"), "confirmed")
     if sizes.isEmpty():
         return links
-    group = F.coalesce("component", "doc_id")
-    large = (placed.where("blocks > 1").select("cluster", "share", "blocks", "block", "doc_id", "n_shingles")
-             .join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("group", group))
-    main = (large.groupBy("cluster", "group").agg(F.count("*").alias("n"))
-            .groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
-    apart = large.join(_per_share(main), ["cluster", "share"]).where("group <> main")
-    rest = _per_share(apart.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / settings.block_documents, F.sum("n_shingles") / settings.block_shingles)).alias("rests")))
-    queries = (apart.join(rest, ["cluster", "share"]).withColumn("rest", _block("rests"))
-               .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))))
-    others = large.join(rest, ["cluster", "share"]).withColumn("rest", F.explode(F.expr("sequence(0L, rests - 1)")))
-    spots = (queries.select("cluster", "rest", "block", "doc_id").unionByName(others.select("cluster", "rest", "block", "doc_id"))
-             .distinct().select(F.xxhash64("cluster", "rest", "block").alias("tile"), "doc_id"))
-    tiles = spots.join(sets.select("doc_id", "shingles"), "doc_id").select("tile", "doc_id", "shingles")
+    large = placed.where("blocks > 1").select("cluster", "blocks", "block", "doc_id", "n_shingles")
+    tiles = _spots_of_rest(large, links, settings).join(sets.select("doc_id", "shingles"), "doc_id").select("tile", "doc_id", "shingles")
     return links.unionByName(_dealt(tiles).mapInArrow(_comparer(settings), "a long, b long"))
 
 
