@@ -33,16 +33,19 @@ def _state(links: DataFrame) -> tuple:
 
 
 def _point_larger_to_least(links: DataFrame) -> DataFrame:
-    """Each node links its larger neighbours to the least node of its neighbourhood."""
+    """Each node links its larger neighbours to the least node of its neighbourhood.
+
+    The least nodes are written before the join, which lets Spark split the links of a node that has very many.
+    """
     both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
-    least = both.groupBy("node").agg(F.min("parent").alias("least"))
+    least = stored(both.groupBy("node").agg(F.min("parent").alias("least")), "least-neighbours")
     return (both.join(least, "node").where("parent > node")
             .select(F.col("parent").alias("node"), F.least("node", "least").alias("parent")))
 
 
 def _point_to_least(links: DataFrame) -> DataFrame:
     """Each node links its smaller neighbours, and itself, to the least of them."""
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    least = stored(links.groupBy("node").agg(F.min("parent").alias("least")), "least-neighbours")
     moved = (links.join(least, "node").where("parent <> least")
              .select(F.col("parent").alias("node"), F.col("least").alias("parent")))
     return moved.unionByName(least.withColumnRenamed("least", "parent")).distinct()

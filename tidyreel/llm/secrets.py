@@ -82,8 +82,9 @@ def secret_scan(docs: DataFrame, repository: Column, owner: Column, examples_fro
     found = stored(texts.mapInArrow(_scan, FOUND).withColumn("row", F.monotonically_increasing_id()), "secrets")
     each = found.select("row", "repository", "owner", F.explode("spans").alias("span")).withColumn("secret", F.col("span.secret"))
     pairs = each.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
-    owners = pairs.groupBy("secret", "owner").agg(F.count("*").alias("repositories")).groupBy("secret").agg(
-        F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    # Written before the join, which lets Spark split the uses of a very common value.
+    owners = stored(pairs.groupBy("secret", "owner").agg(F.count("*").alias("repositories")).groupBy("secret").agg(
+        F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "owners")
     example = (F.col("owners") >= examples_from) & (F.col("repositories") >= examples_from)
     judged = (each.join(owners, "secret").where((F.col("span.kind") < 3) | ~example).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end"))).alias("spans"),

@@ -47,18 +47,27 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     without an id are always stored in full. ``folder`` must be new; archives left by a failed task
     are in no index entry. The index is itself a table in the shared storage.
     """
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    digest = F.sha2("html", 256).alias("digest")
-    shared = (rows.where(F.octet_length("html") >= LEAST_SHARED_BYTES).select("page_id", digest)
-              .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    placed = (rows.select("*", digest).join(shared.hint("merge"), "digest", "left")
-              .select("page_id", "url", "html", "digest", F.expr("if(first <> page_id, first, null)").alias("refers_to")))
+    placed = _referred(pages)
     file_system, root = fs.FileSystem.from_uri(folder)
     file_system.create_dir(root, recursive=True)
     return stored(placed.mapInArrow(_writer(folder, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")), INDEX), "warc-index")
 
 
+def _referred(pages: DataFrame) -> DataFrame:
+    """Pages with the digest of their payload and the page that they refer to, if any.
+
+    The digests of shared payloads are written before the join, which lets Spark split the copies of a very common page.
+    """
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
+    digest = F.sha2("html", 256).alias("digest")
+    shared = stored(rows.where(F.octet_length("html") >= LEAST_SHARED_BYTES).select("page_id", digest)
+                    .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                    "shared-payloads")
+    return (rows.select("*", digest).join(shared.hint("merge"), "digest", "left")
+            .select("page_id", "url", "html", "digest", F.expr("if(first <> page_id, first, null)").alias("refers_to")))
+
+
 def _record(row: dict, date: str) -> bytes:
     payload = row["html"].encode() if row["refers_to"] is None else b""
     kind = "response" if row["refers_to"] is None else "revisit"
