@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tidyreel.llm.components import connected_components
 from tidyreel.llm.near_duplicates import Settings, _block, _spots_of_rest, _with_first_block, near_duplicates
 
 
@@ -71,5 +72,5 @@ def test_large_groups_of_near_copies_take_linear_work(spark, n):
                .withColumn("block", _block("blocks")))
     assert _with_first_block(members, "n_shingles").count() < 2.2 * n
     links = spark.range(11, n).select(F.col("id").alias("a"), F.lit(10).cast("long").alias("b"))
-    spots = _spots_of_rest(members, links, settings)  # documents 0 to 9 are apart from the others
+    spots = _spots_of_rest(members, connected_components(links), settings)  # documents 0 to 9 are apart from the others
     assert n <= spots.count() <= n + 10 * blocks

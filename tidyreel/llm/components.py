@@ -33,19 +33,26 @@ def _state(links: DataFrame) -> tuple:
 
 
 def _point_larger_to_least(links: DataFrame) -> DataFrame:
-    """Each node links its larger neighbours to the least node of its neighbourhood.
-
-    The least nodes are written before the join, which lets Spark split the links of a node that has very many.
-    """
+    """Each node links its larger neighbours to the least node of its neighbourhood."""
     both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
-    least = stored(both.groupBy("node").agg(F.min("parent").alias("least")), "least-neighbours")
+    least = _least_neighbours(both)
     return (both.join(least, "node").where("parent > node")
             .select(F.col("parent").alias("node"), F.least("node", "least").alias("parent")))
 
 
 def _point_to_least(links: DataFrame) -> DataFrame:
     """Each node links its smaller neighbours, and itself, to the least of them."""
-    least = stored(links.groupBy("node").agg(F.min("parent").alias("least")), "least-neighbours")
+    least = _least_neighbours(links)
     moved = (links.join(least, "node").where("parent <> least")
              .select(F.col("parent").alias("node"), F.col("least").alias("parent")))
     return moved.unionByName(least.withColumnRenamed("least", "parent")).distinct()
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """Per node, its least parent.
+
+    The node is computed anew, so Spark does not take the rows as already dealt by it. A join with them
+    then shuffles both sides, and the links of a node that has very many can be split.
+    """
+    return (links.groupBy("node").agg(F.min("parent").alias("least"))
+            .select(F.col("node").bitwiseXOR(F.lit(0)).alias("node"), "least"))

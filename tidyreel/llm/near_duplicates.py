@@ -221,8 +221,9 @@ def _estimated_links(distinct: DataFrame, settings: Settings) -> DataFrame:
         return links
     members = (distinct.select(F.explode("bands").alias("cluster"), "doc_id").join(large, "cluster")
                .select("cluster", "blocks", _block("blocks").alias("block"), "doc_id", F.lit(0).alias("n_shingles")))
-    spots = _spots_of_rest(members, links, settings)
-    return links.unionByName(_dealt(spots.join(distinct.select("doc_id", "signature"), "doc_id").select("tile", "doc_id", "signature"))
+    groups = connected_components(links)
+    spots = _spots_of_rest(members, groups, settings)
+    return _as_links(groups).unionByName(_dealt(spots.join(distinct.select("doc_id", "signature"), "doc_id").select("tile", "doc_id", "signature"))
                              .mapInArrow(estimate, "a long, b long"))
 
 
@@ -237,12 +238,17 @@ def _per_block(clusters: DataFrame) -> DataFrame:
     return clusters.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).drop("blocks")
 
 
-def _spots_of_rest(large: DataFrame, links: DataFrame, settings: Settings) -> DataFrame:
-    """Tiles that compare documents which ``links`` leave apart from their cluster's largest group with all others.
+def _as_links(groups: DataFrame) -> DataFrame:
+    """Connected groups as one link per document, which stand for all the links they were found by."""
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _spots_of_rest(large: DataFrame, groups: DataFrame, settings: Settings) -> DataFrame:
+    """Tiles that compare documents which ``groups`` leave apart from their cluster's largest group with all others.
 
     ``large`` has the documents of clusters of more than one block. Only ids are dealt out here.
     """
-    grouped = stored(large.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = stored(large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                      .withColumn("group", F.coalesce("component", "doc_id")), "large-clusters")
     main = (grouped.groupBy("cluster", "blocks", "group").agg(F.count("*").alias("n"))
             .groupBy("cluster", "blocks").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
@@ -302,8 +308,9 @@ def _confirmed_links(sets: DataFrame, settings: Settings) -> DataFrame:
     if sizes.isEmpty():
         return links
     large = placed.where("blocks > 1").select("cluster", "blocks", "block", "doc_id", "n_shingles")
-    tiles = _spots_of_rest(large, links, settings).join(sets.select("doc_id", "shingles"), "doc_id").select("tile", "doc_id", "shingles")
-    return links.unionByName(_dealt(tiles).mapInArrow(_comparer(settings), "a long, b long"))
+    groups = connected_components(links)
+    tiles = _spots_of_rest(large, groups, settings).join(sets.select("doc_id", "shingles"), "doc_id").select("tile", "doc_id", "shingles")
+    return _as_links(groups).unionByName(_dealt(tiles).mapInArrow(_comparer(settings), "a long, b long"))
 
 
 def _comparer(settings: Settings):
