@@ -86,6 +86,20 @@ def write_catalog_split(catalog: DataFrame, clean_path: str, quarantine_path: st
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
+def split_typable(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Non-adult rows that ``typed_catalog`` can convert, and those that it cannot.
+
+    A number too large for its column counts as bad. Any value of ``video`` is fine, as it becomes a flag.
+    """
+    fits = F.coalesce(breaking_rule(), F.lit("video")) == "video"
+    for name in ["id", "budget", "vote_count"]:
+        fits &= F.col(name).isNull() | F.col(name).try_cast("bigint").isNotNull()
+    for name in ["popularity", "runtime", "revenue", "vote_average"]:
+        fits &= F.col(name).isNull() | F.coalesce(F.abs(F.col(name).try_cast("double")) < float("inf"), F.lit(False))
+    kept = catalog.where(F.col("adult") == "False")
+    return kept.where(fits), kept.where(~fits)
+
+
 # ---------------------------------------------------------------- jobs
 
 def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +107,13 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return typed_catalog(read_catalog(spark, folder))
 
 
+def clean_catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``clean_catalog``, with rows that hold bad values written aside instead of failing the job."""
+    good, bad = split_typable(read_catalog(spark, folder))
+    bad.write.parquet(fresh_dir(spark, "catalog-quarantine"))
+    return typed_catalog(good)
+
+
 def validate_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows that cannot be typed, with the first rule each breaks.
 
@@ -259,6 +280,16 @@ SELECT id, reason FROM (
   FROM catalog_movies) WHERE reason IS NOT NULL
 """
 
+CLEAN_CATALOG_QUARANTINE_SQL = f"""
+{CLEAN_CATALOG_SQL.replace("CAST(", "TRY_CAST(")}
+  AND coalesce(regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL, false)
+  AND coalesce(regexp_full_match(budget, '-?[0-9]+') AND TRY_CAST(budget AS BIGINT) IS NOT NULL, false)
+  AND (vote_count IS NULL OR regexp_full_match(vote_count, '[0-9]+') AND TRY_CAST(vote_count AS BIGINT) IS NOT NULL)
+  AND (release_date IS NULL OR regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL)
+""" + "".join(f"  AND ({c} IS NULL OR regexp_full_match({c}, '{_DECIMAL}') AND isfinite(TRY_CAST({c} AS DOUBLE)))\n"
+              for c in ["popularity", "runtime", "revenue", "vote_average"])
+
 CATALOG_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, (count(*) - count({c}))::BIGINT AS null_count, "
     f"count({c})::BIGINT AS non_null_count FROM catalog_movies" for c in config.CATALOG_COLUMNS)
