@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tidyreel.llm import near_duplicates as near_duplicates_module
 from tidyreel.llm.components import connected_components
 from tidyreel.llm.near_duplicates import Settings, _block, _spots_of_rest, _with_first_block, near_duplicates
 
@@ -74,3 +75,14 @@ def test_large_groups_of_near_copies_take_linear_work(spark, n):
     links = spark.range(11, n).select(F.col("id").alias("a"), F.lit(10).cast("long").alias("b"))
     spots = _spots_of_rest(members, connected_components(links), settings)  # documents 0 to 9 are apart from the others
     assert n <= spots.count() <= n + 10 * blocks
+
+
+def test_signatures_are_not_copied_for_every_band(spark, monkeypatch):
+    placed, deal = [], near_duplicates_module._with_first_block
+    monkeypatch.setattr(near_duplicates_module, "_with_first_block", lambda rows, value: placed.append(rows) or deal(rows, value))
+    rows = [(doc, 7 * doc, bytearray(32), [doc % 2, 10 + doc]) for doc in range(6)]
+    distinct = spark.createDataFrame(rows, "doc_id long, set_a long, signature binary, bands array<long>")
+    links = near_duplicates_module._estimated_links(distinct, Settings())
+    assert {tuple(r) for r in links.collect()} == {(2, 0), (4, 0), (3, 1), (5, 1)}
+    plan = placed[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "signature" not in plan.split("Generate explode")[1].splitlines()[1]

@@ -201,8 +201,9 @@ def _estimated_links(distinct: DataFrame, settings: Settings) -> DataFrame:
     # Written before the join, which lets Spark split the documents of a very common band.
     shared = stored(distinct.select(F.explode("bands").alias("cluster")).groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
                     .select("cluster", F.ceil(F.col("n") / settings.block_documents).alias("blocks")), "shared-bands")
-    placed = (distinct.select(F.explode("bands").alias("cluster"), "doc_id", "signature").join(shared, "cluster")
-              .withColumn("block", _block("blocks")))
+    # Few documents share a band, so signatures join only those that do. The list of shared bands grows with the corpus and is never broadcast.
+    placed = (distinct.select(F.explode("bands").alias("cluster"), "doc_id", "set_a").join(shared.hint("merge"), "cluster")
+              .join(distinct.select("doc_id", "set_a", "signature"), ["doc_id", "set_a"]).withColumn("block", _block("blocks")))
     by_chance = 0.5 ** settings.kept_bits
     least = settings.percent / 100 - settings.slack
     differing = int((1 - (least * (1 - by_chance) + by_chance)) * settings.minima)
@@ -298,10 +299,11 @@ def _confirmed_links(sets: DataFrame, settings: Settings) -> DataFrame:
     block 0, which joins nearly all documents of a group of copies. The documents still apart from
     the cluster's largest group are then compared with all others, in blocks.
     """
-    sizes = (sets.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
-             .select("cluster", F.ceil(F.greatest(F.col("n") / settings.block_documents,
-                                                  F.col("s") / settings.block_shingles)).alias("blocks"))
-             .where("blocks > 1"))
+    # Written before the join: Spark then knows how few clusters are large, and leaves the shingle sets where they are.
+    sizes = stored(sets.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+                   .select("cluster", F.ceil(F.greatest(F.col("n") / settings.block_documents,
+                                                        F.col("s") / settings.block_shingles)).alias("blocks"))
+                   .where("blocks > 1"), "cluster-blocks")
     placed = (sets.withColumn("share", _block(str(SHARES))).join(_per_share(sizes), ["cluster", "share"], "left")
               .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", _block("blocks")))
     links = stored(_dealt(_with_first_block(placed, "shingles")).mapInArrow(_comparer(settings), "a long, b long"), "confirmed")
@@ -309,7 +311,8 @@ def _confirmed_links(sets: DataFrame, settings: Settings) -> DataFrame:
         return links
     large = placed.where("blocks > 1").select("cluster", "blocks", "block", "doc_id", "n_shingles")
     groups = connected_components(links)
-    tiles = _spots_of_rest(large, groups, settings).join(sets.select("doc_id", "shingles"), "doc_id").select("tile", "doc_id", "shingles")
+    spots = stored(_spots_of_rest(large, groups, settings), "spots")
+    tiles = spots.join(sets.select("doc_id", "shingles"), "doc_id").select("tile", "doc_id", "shingles")
     return _as_links(groups).unionByName(_dealt(tiles).mapInArrow(_comparer(settings), "a long, b long"))
 
 
